@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators import friends, linkrank, monthly, terms, words
 from linemill.sources import adjacency, posts, readings
+from linemill.session import new_run_dir
 from linemill.sources.lines import read_line_table
 
 
@@ -296,3 +297,40 @@ def zero_score_terms(spark, folder):
 
 def duplicate_post_ids(spark, folder):
     return terms.duplicate_post_ids(_posts(spark, folder))
+
+
+# ---- whole jobs (outputs go to fresh folders under the shared work root) ----
+
+def word_count_job(spark, folder):
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "word_count_job")
+    return jobs.word_count_job(spark, f"{folder}/text_lines.parquet", f"{out}/counts")
+
+
+def monthly_top3_job(spark, folder):
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "monthly_top3_job")
+    return jobs.monthly_top3_job(spark, f"{folder}/reading_lines.parquet", f"{out}/top3", f"{out}/quarantine")
+
+
+def friend_recommendation_job(spark, folder):
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "friend_recommendation_job")
+    return jobs.friend_recommendation_job(spark, f"{folder}/friend_lines.parquet", f"{out}/pairs", f"{out}/lists")
+
+
+def pagerank_job(spark, folder):
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "pagerank_job")
+    return jobs.pagerank_job(spark, f"{folder}/link_lines.parquet", f"{out}/state", f"{out}/ranks")
+
+
+def tfidf_job(spark, folder):
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "tfidf_job")
+    return jobs.tfidf_job(spark, f"{folder}/post_lines.parquet", f"{folder}/seg_words.parquet", out)
