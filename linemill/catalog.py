@@ -334,3 +334,39 @@ def tfidf_job(spark, folder):
 
     out = new_run_dir(spark, "tfidf_job")
     return jobs.tfidf_job(spark, f"{folder}/post_lines.parquet", f"{folder}/seg_words.parquet", out)
+
+
+# ---- incremental merges -----------------------------------------------------
+
+def word_count_merge(spark, folder, groups: int = 4):
+    """Counts of one file group stored first, the other groups merged in, one merged twice."""
+    from linemill.plans import merges
+
+    store = new_run_dir(spark, "word_count_merge")
+    lines = table(spark, folder, "text_lines")
+    group = F.pmod(F.xxhash64("file_name"), F.lit(groups))
+    for g in list(range(groups)) + [1]:
+        merges.merge_word_counts(spark, store, lines.filter(group == g))
+    return merges.word_counts(spark, store)
+
+
+def monthly_top3_merge(spark, folder, cutoff: str = "2025-06"):
+    """Top 3 stored from deliveries up to ``cutoff``, later months merged one at a time."""
+    from linemill.plans import merges
+
+    store = new_run_dir(spark, "monthly_top3_merge")
+    lines = table(spark, folder, "reading_lines")
+    month = merges.delivery_month(F.col("file_name"))
+    merges.merge_monthly_top3(spark, store, lines.filter(month <= cutoff))
+    last = lines.filter(month > cutoff).agg(F.max(month).alias("m")).first()["m"]
+    y, m = int(cutoff[:4]), int(cutoff[5:7])
+    while last:
+        m += 1
+        if m > 12:
+            y, m = y + 1, 1
+        current = f"{y:04d}-{m:02d}"
+        if current > last:
+            break
+        merges.merge_monthly_top3(spark, store, lines.filter(month == current))
+    merges.merge_monthly_top3(spark, store, lines.filter(month == cutoff))
+    return merges.monthly_top3(spark, store)
