@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from linemill.functions.plan import spread
 from linemill.operators import friends, linkrank, monthly, terms, words
 from linemill.sources import adjacency, posts, readings
 from linemill.session import new_run_dir
@@ -19,8 +20,9 @@ from linemill.sources.lines import read_line_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A line table of the folder, read with the fixed line schema."""
-    return read_line_table(spark, f"{folder}/{name}.parquet")
+    """A line table of the folder, read with the fixed line schema and spread
+    over the session's cores when it arrives in fewer splits."""
+    return spread(read_line_table(spark, f"{folder}/{name}.parquet"), spark.sparkContext.defaultParallelism)
 
 
 def dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,3 +372,32 @@ def monthly_top3_merge(spark, folder, cutoff: str = "2025-06"):
         merges.merge_monthly_top3(spark, store, lines.filter(month == current))
     merges.merge_monthly_top3(spark, store, lines.filter(month == cutoff))
     return merges.monthly_top3(spark, store)
+
+
+# ---- sketches and retrieval -------------------------------------------------
+
+# Query words for the keyword search query: terms that occur in the posts.
+SEARCH_WORDS = ["spark", "bug", "vlog", "update", "幩夃"]
+
+
+def heavy_hitter_words(spark, folder):
+    return words.heavy_hitter_words(table(spark, folder, "text_lines"))
+
+
+def post_keyword_search(spark, folder, query: list[str] | None = None):
+    from linemill.operators import similarity
+
+    wanted = similarity.query_terms(spark, SEARCH_WORDS if query is None else query, dictionary(spark, folder))
+    return similarity.keyword_search(_scores(spark, folder), wanted)
+
+
+def similar_posts(spark, folder):
+    from linemill.operators import similarity
+
+    return similarity.similar_posts(_scores(spark, folder))
+
+
+def approx_similar_posts(spark, folder):
+    from linemill.operators import similarity
+
+    return similarity.approx_similar_posts(_scores(spark, folder))

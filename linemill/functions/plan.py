@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin a scan that yields fewer than ``min_partitions`` partitions.
+
+    Small inputs stored as one large file would otherwise run their per-line
+    parsing in a single task; large inputs already have many splits and are
+    returned unchanged.
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
 
@@ -39,10 +51,13 @@ def pairs_within_groups(
     pair meets in exactly one cell and no task handles more than about
     ``chunk**2`` pairs, however hot the group. ``extra`` columns travel with
     each item as ``<name>_a`` and ``<name>_b``.
+
+    The table of large groups has at most ``rows / chunk`` rows; adaptive
+    execution broadcasts it once its real size is known.
     """
     extra = extra or []
     sizes = members.groupBy(group).agg(F.count("*").alias("_d")).filter(F.col("_d") > chunk)
-    heavy = broadcast_if_small(sizes.select(group, _salt_count(F.col("_d"), chunk).alias("_s")))
+    heavy = sizes.select(group, _salt_count(F.col("_d"), chunk).alias("_s"))
     tagged = (
         members.join(heavy, group, "left")
         .withColumn("_s", F.coalesce(F.col("_s"), F.lit(1)))

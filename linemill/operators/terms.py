@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.functions.plan import broadcast_if_small
 from linemill.functions.text import HAN_RUN, lower_terms
 from linemill.operators.monthly import top_k_per_group
 
@@ -86,7 +85,7 @@ def segment_runs(runs: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     if max_len < 2:
         subs = subs.limit(0)
-    matched = subs.join(broadcast_if_small(words), "word").select("run", "p", "len")
+    matched = subs.join(words, "word").select("run", "p", "len")
     keyed = F.struct(F.col("p"), (-F.col("len")).alias("neg"), F.col("len"))
     per_run = matched.groupBy("run").agg(F.array_sort(F.collect_list(keyed)).alias("matches"))
     cut = distinct_runs.join(per_run, "run", "left").select(
@@ -106,7 +105,7 @@ def tokenize_terms(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     runs = term_runs(posts)
     is_han = F.col("run").rlike(HAN_RUN)
     han = runs.filter(is_han)
-    cut = broadcast_if_small(segment_runs(han, dictionary))
+    cut = segment_runs(han, dictionary)
     han_terms = han.join(cut, "run").select(
         "line_id", "doc_id", "run_idx", F.posexplode("terms").alias("piece", "term")
     )

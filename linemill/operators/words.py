@@ -82,3 +82,42 @@ ORDER BY n DESC, word LIMIT 100
 """
 
 WORD_COUNT_BY_FILE_SQL = _TOKENS + "SELECT file_name, word, count(*) AS n FROM words GROUP BY file_name, word"
+
+
+def _misra_gries(counters: int):
+    """Per-partition Misra-Gries summary: at most ``counters`` (word, count) rows.
+
+    Counts are lowered by at most (partition tokens) / (counters + 1), never raised.
+    """
+    import pandas as pd
+
+    def summarize(batches):
+        held = pd.Series(dtype="int64")
+        for pdf in batches:
+            held = held.add(pdf["word"].value_counts(dropna=False), fill_value=0)
+            if len(held) > 2 * counters:
+                cut = held.nlargest(counters + 1).iloc[-1]
+                held = held[held > cut] - cut
+        if len(held) > counters:
+            cut = held.nlargest(counters + 1).iloc[-1]
+            held = held[held > cut] - cut
+        yield pd.DataFrame({"word": held.index.astype(object), "c": held.values.astype("int64")})
+
+    return summarize
+
+
+def heavy_hitter_words(lines: DataFrame, support: float = 0.001, counters: int = 20_000) -> DataFrame:
+    """``word, n_est`` for tokens making up at least ``support`` of all tokens.
+
+    Each partition keeps a bounded Misra-Gries summary; summaries are summed per
+    word. An estimate is low by at most W / (counters + 1) (W = all tokens),
+    so reporting estimates of at least ``0.75 * support * W`` keeps every word
+    above ``support`` and none below half of it.
+    """
+    toks = explode_words(lines, keep=()).select("word")
+    total = toks.agg(F.count("*").alias("w"))
+    summaries = toks.mapInPandas(_misra_gries(counters), "word string, c long")
+    est = summaries.groupBy("word").agg(F.sum("c").alias("n_est"))
+    return est.crossJoin(F.broadcast(total)).filter(F.col("n_est") >= F.lit(0.75 * support) * F.col("w")).select(
+        "word", F.col("n_est").cast("long").alias("n_est")
+    )

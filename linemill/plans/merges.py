@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.plan import broadcast_if_small
 from linemill.operators import monthly, words
 from linemill.sinks.store import VersionLog
 from linemill.sources import readings
@@ -22,7 +21,7 @@ REJECTS = "line_id long, line string, reason string"
 
 def _new_lines(log: VersionLog, lines: DataFrame) -> DataFrame:
     seen = log.read("files", FILES).select("file_name")
-    return lines.join(broadcast_if_small(seen), "file_name", "left_anti")
+    return lines.join(seen, "file_name", "left_anti")
 
 
 def merge_word_counts(spark: SparkSession, store_path: str, lines: DataFrame) -> bool:
