@@ -11,8 +11,10 @@ import duckdb
 LINE_TABLES = ("reading_lines", "friend_lines", "link_lines", "post_lines", "text_lines", "seg_words")
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str) -> str:
+    """A table folder under TEST_DATA_DIR: ``sf0.001``, ``sf0.01``, ``sf0.1`` or
+    ``odd`` (a small copy with nulls, repeated rows and repeated keys)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
