@@ -134,11 +134,11 @@ def tfidf_scores(tf: DataFrame, df: DataFrame, n_docs: DataFrame, real_division:
     """``doc_id, term, tf, df, score``.
 
     ``score = tf * ln(N div df)`` (integer division), or ``tf * ln(N / df)``
-    with ``real_division``. ``n_docs`` is the one-row corpus size, attached by
-    broadcast.
+    with ``real_division``. ``n_docs`` is the one-row corpus size, used as a
+    scalar subquery (computed once, then a constant in every task).
     """
+    joined = tf.join(df, "term").withColumn("n_docs", n_docs.select("n_docs").scalar())
     ratio = F.expr("n_docs / df") if real_division else F.expr("n_docs div df")
-    joined = tf.join(df, "term").crossJoin(F.broadcast(n_docs))
     return joined.select("doc_id", "term", "tf", "df", (F.col("tf") * F.ln(ratio)).alias("score"))
 
 
@@ -178,7 +178,8 @@ def vocabulary_stats(tf: DataFrame) -> DataFrame:
 
 def zero_score_terms(df: DataFrame, n_docs: DataFrame) -> DataFrame:
     """``term, df`` for terms in more than half the posts (``N div df = 1``)."""
-    return df.crossJoin(F.broadcast(n_docs)).filter(F.expr("n_docs div df = 1")).select("term", "df")
+    with_n = df.withColumn("n_docs", n_docs.select("n_docs").scalar())
+    return with_n.filter(F.expr("n_docs div df = 1")).select("term", "df")
 
 
 def duplicate_post_ids(posts: DataFrame) -> DataFrame:

@@ -115,9 +115,9 @@ def heavy_hitter_words(lines: DataFrame, support: float = 0.001, counters: int =
     above ``support`` and none below half of it.
     """
     toks = explode_words(lines, keep=()).select("word")
-    total = toks.agg(F.count("*").alias("w"))
+    total = toks.agg(F.count("*").alias("w")).scalar()
     summaries = toks.mapInPandas(_misra_gries(counters), "word string, c long")
     est = summaries.groupBy("word").agg(F.sum("c").alias("n_est"))
-    return est.crossJoin(F.broadcast(total)).filter(F.col("n_est") >= F.lit(0.75 * support) * F.col("w")).select(
+    return est.filter(F.col("n_est") >= F.lit(0.75 * support) * total).select(
         "word", F.col("n_est").cast("long").alias("n_est")
     )

@@ -237,4 +237,4 @@ def document_frequency(spark: SparkSession, source: str, dictionary: DataFrame,
 def current_document_frequency(spark: SparkSession, out: str) -> DataFrame:
     log = VersionLog(spark, out)
     n_docs = log.read("docs", "n_docs long").agg(F.coalesce(F.sum("n_docs"), F.lit(0)).cast("long").alias("n_docs"))
-    return log.latest("df", "term string, df long", ["term"]).crossJoin(F.broadcast(n_docs))
+    return log.latest("df", "term string, df long", ["term"]).withColumn("n_docs", n_docs.scalar())
