@@ -75,20 +75,20 @@ def build_graph(
         .join(deg, "node", "left")
         .select("node", F.coalesce("d", F.lit(0)).cast("long").alias("d"))
         .repartition(p, "node")
-        .checkpoint()
     )
+    nodes = materialize(nodes)
     n = nodes.count()
     mult = e.groupBy("src", "dst").agg(F.count("*").alias("m"))
     heavy_src = deg.filter(F.col("d") > heavy_source_links).select(F.col("node").alias("src"))
     n_heavy = heavy_src.count()
     if n_heavy:
         heavy_src = broadcast_if_small(heavy_src.checkpoint())
-        heavy = mult.join(heavy_src, "src", "left_semi").repartition(p, "src", "dst").checkpoint()
+        heavy = materialize(mult.join(heavy_src, "src", "left_semi").repartition(p, "src", "dst"))
         light = mult.join(heavy_src, "src", "left_anti")
     else:
         heavy_src, heavy = None, None
         light = mult
-    light = light.repartition(p, "src").checkpoint()
+    light = materialize(light.repartition(p, "src"))
     return LinkGraph(nodes, light, heavy, heavy_src, n, p)
 
 
@@ -117,6 +117,18 @@ def rank_step(graph: LinkGraph, state: DataFrame, damping: float = DAMPING, tele
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, computing it once.
+
+    The frame is cached first so that the checkpoint's count and its file
+    write both read the cache; the cache is dropped once the files exist.
+    """
+    df = df.persist()
+    saved = df.checkpoint()
+    df.unpersist()
+    return saved
+
+
 def truncated_delta(step: DataFrame) -> DataFrame:
     """One row: ``delta_sum = sum |trunc(1000 (rank - old_rank))|``."""
     per_node = F.abs((F.lit(1000.0) * (F.col("rank") - F.col("old_rank"))).cast("long"))
@@ -150,7 +162,7 @@ def iterate_truncated(
     converged = False
     while i < max_iter:
         i += 1
-        step = rank_step(graph, state).checkpoint()
+        step = materialize(rank_step(graph, state))
         delta_sum = truncated_delta(step).first()["delta_sum"]
         mean = delta_sum / (1000.0 * graph.n)
         trace.append((i, int(delta_sum), mean))
@@ -210,7 +222,7 @@ def pagerank_fixed_point(
     while done < max_iter:
         for _ in range(steps_per_check - 1):
             state = rank_step(graph, state).select("node", "d", "rank")
-        step = rank_step(graph, state).checkpoint()
+        step = materialize(rank_step(graph, state))
         done += steps_per_check
         l1 = step.agg(F.sum(F.abs(F.col("rank") - F.col("old_rank"))).alias("l1")).first()["l1"] or 0.0
         state = step.select("node", "d", "rank")

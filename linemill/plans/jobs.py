@@ -152,7 +152,7 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
 
     links = adjacency.ingest_link_lists(read_lines(spark, input_path, fmt))
     graph = linkrank.build_graph(spark, links)
-    targets = _targets(links, graph.nodes).repartition(graph.partitions, "node").checkpoint()
+    targets = linkrank.materialize(_targets(links, graph.nodes).repartition(graph.partitions, "node"))
     start = last_complete_iteration(spark, state_path)
     state = linkrank.initial_state(graph)
     run = None
@@ -160,7 +160,7 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
         saved = read_rank_state(spark, _complete_attempt(spark, state_path, start))
         prev = (read_rank_state(spark, _complete_attempt(spark, state_path, start - 1))
                 if start > 1 else graph.nodes.select("node", F.lit(1.0).alias("rank")))
-        state = graph.nodes.join(saved, "node").select("node", "d", "rank").repartition(graph.partitions, "node").checkpoint()
+        state = linkrank.materialize(graph.nodes.join(saved, "node").select("node", "d", "rank").repartition(graph.partitions, "node"))
         step = state.join(prev.withColumnRenamed("rank", "old_rank"), "node")
         delta = linkrank.truncated_delta(step).first()["delta_sum"]
         mean = delta / (1000.0 * graph.n)
