@@ -101,3 +101,17 @@ def test_no_cartesian_product(spark):
     plan = friends.recommend(edges)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert F is not None
+
+
+def test_lists_follow_ranked_candidates(spark):
+    from compare import data_dir
+
+    from linemill import catalog
+
+    folder = data_dir("sf0.001")
+    ranked = {}
+    for r in sorted(catalog.ranked_candidates(spark, folder).collect(), key=lambda r: (r["node"], r["pos"])):
+        ranked.setdefault(r["node"], []).append((r["candidate"], r["mutual"]))
+    lists = {r["node"]: [(c["candidate"], c["mutual"]) for c in r["recommendations"]]
+             for r in catalog.recommendation_lists(spark, folder).collect()}
+    assert lists == ranked
