@@ -276,7 +276,7 @@ def rank_by_host(ranks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``link_lines``.
+# Expected-result SQL (DuckDB) over ``link_lines``.
 LINKS_SQL = """
 WITH f AS (
   SELECT line_id, string_split(line, chr(9)) AS fields FROM link_lines

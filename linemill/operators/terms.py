@@ -191,7 +191,7 @@ def duplicate_post_ids(posts: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``post_lines`` and ``seg_words``. Forward maximum
+# Expected-result SQL (DuckDB) over ``post_lines`` and ``seg_words``. Forward maximum
 # matching is a leftmost-first alternation of the dictionary words, longest
 # first, with any single character as the last alternative.
 def _terms_sql() -> str:

@@ -60,7 +60,7 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.004) -> DataFrame:
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_distinct"))
 
 
-# Reference SQL (DuckDB) over ``text_lines``.
+# Expected-result SQL (DuckDB) over ``text_lines``.
 _TOKENS = """
 WITH toks AS (
   SELECT line_id, file_name, string_split(rtrim(line, ' '), ' ') AS t

@@ -59,7 +59,7 @@ def filter_by_source_file(posts: DataFrame, fragment: str = "part-r-00003") -> D
     return posts.filter(~F.col("file_name").contains(fragment))
 
 
-# Reference SQL (DuckDB) over ``post_lines``: every line with its outcome.
+# Expected-result SQL (DuckDB) over ``post_lines``: every line with its outcome.
 PARSED_POSTS_SQL = r"""
 WITH s AS (
   SELECT line_id, file_name, line,

@@ -76,7 +76,7 @@ def reading_validation_report(lines: DataFrame) -> DataFrame:
     return parse_readings(lines).groupBy(outcome).agg(F.count("*").alias("n_lines"))
 
 
-# Reference SQL (DuckDB) over the ``reading_lines`` table: every line with its
+# Expected-result SQL (DuckDB) over the ``reading_lines`` table: every line with its
 # parse outcome. The queries below select from it.
 PARSED_READINGS_SQL = r"""
 WITH cut AS (

@@ -35,7 +35,7 @@ def test_real_division_scores(spark):
     assert got[("d1", "data")] == 0.51083 and got[("d1", "spark")] == 1.83258 and got[("d2", "spark")] == 0.91629
 
 
-def test_reference_score_values():
+def test_known_score_values():
     assert round(34 * math.log(1056 // 5), 5) == 181.96318
     assert round(34 * math.log(1056 / 5), 5) == 181.99539
 
