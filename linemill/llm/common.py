@@ -132,6 +132,8 @@ def packed(bucket: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, list[
     One row for a bucket and task instead of one for every value keeps the
     shuffle free of per-row work.
     """
+    if len(bucket) and bucket.max() < 1 << 16:
+        bucket = bucket.astype(np.uint16)  # sorted by radix
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     arrays = [a[order] for a in arrays]

@@ -2,16 +2,16 @@
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
 document with a smaller id. Suffixes are sorted by bucket-pointer refinement:
-a position's first bucket is its q-gram (half of ``LENGTH``); longer strings
-are told apart by the buckets of later offsets, as a pair of q-grams names a
-string of twice the length. Bucket identifiers are hashes of their strings, so
+a position's first bucket is its q-gram; longer strings are told apart by the
+buckets of later offsets, as three q-grams one behind the other name a string
+of ``LENGTH`` bytes. Bucket identifiers are hashes of their strings, so
 every task finds the same ones without exchanging ranks.
 
 Not every position is sorted. Of the q-grams inside each string the one with
 the least bucket is its anchor, alike in every document that holds the string;
 neighbouring strings with one anchor are a run. Runs that share the q-grams
-around the anchor are compared: equal runs are settled at once, and the
-strings of the others are sorted one by one.
+around the anchor are compared: equal runs are settled at once, and only the
+others send their text, whose strings are then sorted one by one.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from linemill.llm.common import mix, packed, powers, prefix_hash, shuffle_partitions, stored, text_chunks
 
 LENGTH = 50
-Q = LENGTH // 2
+Q = (LENGTH + 2) // 3
 #: Of the bytes that a shared string has beside its anchor, one side has so many.
 SIDE = (LENGTH - Q + 1) // 2
 _U = np.uint64
@@ -73,23 +74,51 @@ class Runs:
         self.right = np.where(anchor + SIDE + Q <= bounds[self.text + 1], mix(self.anchor * _U(3) + bucket[later]), _U(0))
         self.left = np.where(anchor - SIDE >= bounds[self.text], mix(self.anchor * _U(5) + bucket[earlier]), _U(0))
 
-    def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and identifier of every string of the given runs."""
-        count = self.count[runs]
-        at = np.repeat(self.start[runs] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return at, mix(self.bucket[at] * _U(7) + self.bucket[at + LENGTH - Q])
+
+def _strings(data: np.ndarray) -> np.ndarray:
+    """The identifier of the string at every place, from the buckets of its q-grams."""
+    if len(data) < LENGTH:
+        return np.zeros(0, _U)
+    h, inverse = prefix_hash(data), powers(len(data) + 1)[1]
+    bucket = mix((h[Q:] - h[:-Q]) * inverse[:len(data) - Q + 1])
+    n = len(data) - LENGTH + 1
+    return mix(bucket[:n] * _U(7) + bucket[Q:Q + n] * _U(11) + bucket[LENGTH - Q:])
 
 
 def _later(ident: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Which entries have the same identifier as one with a smaller order."""
-    by = np.lexsort((order, ident))
-    ident, sorted_order = ident[by], order[by]
-    first = np.flatnonzero(np.diff(ident, prepend=ident[:1] + _U(1)))
-    out = np.empty(len(by), bool)
-    out[by] = sorted_order > np.repeat(sorted_order[first], np.diff(np.append(first, len(by))))
+    out = np.zeros(len(ident), bool)
+    by = np.argsort(ident)
+    same = ident[by[1:]] == ident[by[:-1]]
+    by = by[np.append(same, False) | np.insert(same, 0, False)] if len(by) else by
+    by = by[np.lexsort((order[by], ident[by]))]
+    if len(by):
+        first = np.flatnonzero(np.append(True, ident[by[1:]] != ident[by[:-1]]))
+        out[by] = order[by] > np.repeat(order[by[first]], np.diff(np.append(first, len(by))))
     return out
 
 
+def _small(numbers: np.ndarray) -> bytes:
+    """Whole numbers in the fewest bytes that hold them all; the reader knows how many there are."""
+    kind = next(k for k in (np.uint8, np.uint16, np.uint32) if not len(numbers) or numbers.max() <= np.iinfo(k).max)
+    return numbers.astype(kind).tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{max(len(data) // max(n, 1), 1)}").astype(np.int64)
+
+
+def _owned(owner: np.ndarray, orders: np.ndarray, keys: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """For ascending owners: how often each occurs, and its order and key."""
+    used, times = np.unique(owner, return_counts=True)
+    return times.astype(np.uint32).tobytes(), orders[used].tobytes(), keys[used].tobytes()
+
+
+def _owners(times: bytes, orders: bytes, keys: bytes) -> tuple[np.ndarray, np.ndarray]:
+    times = np.frombuffer(times, np.uint32)
+    return np.repeat(np.frombuffer(orders, np.int64), times), np.repeat(np.frombuffer(keys, np.int64), times)
+
+
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names)
@@ -106,7 +135,7 @@ def _reply(keys, places, states, buckets):
     return _batch(rows, ["bucket", "keys", "places", "states"])
 
 
-_RUNS = ["bucket", "run", "right", "left", "nth", "owner", "orders", "keys", "gone_keys", "gone_nth"]
+_RUNS = ["bucket", "run", "right", "left", "gaps", "begin", "times", "orders", "keys", "gone_keys", "gone_nth"]
 
 
 def _send_runs(buckets: int):
@@ -121,12 +150,15 @@ def _send_runs(buckets: int):
                 keep = np.flatnonzero(~gone)
                 rows, lost = [], np.flatnonzero(gone)
                 fields = (r.run[keep].astype(np.uint32), (r.right[keep] >> _U(32)).astype(np.uint32),
-                          (r.left[keep] >> _U(32)).astype(np.uint32), r.nth[keep].astype(np.uint32), text[keep].astype(np.int32))
-                for bucket, (*values, owner) in packed((r.anchor[keep] % _U(buckets)).astype(np.int64), *fields):
-                    used, owner = np.unique(np.frombuffer(owner, np.int32), return_inverse=True)
-                    rows.append((bucket, *values, owner.astype(np.uint32).tobytes(), orders[used].tobytes(), keys[used].tobytes(), b"", b""))
+                          (r.left[keep] >> _U(32)).astype(np.uint32), keep)
+                begin = np.searchsorted(r.text, np.arange(len(bounds) - 1))
+                for bucket, (*values, nth) in packed((r.anchor[keep] % _U(buckets)).astype(np.int64), *fields):
+                    nth = np.frombuffer(nth, np.int64)
+                    used = np.unique(r.text[nth])
+                    rows.append((bucket, *values, _small(np.diff(nth, prepend=0)), begin[used].astype(np.uint32).tobytes(),
+                                 *_owned(text[nth], orders, keys), b"", b""))
                 if len(lost):
-                    rows.append((int(keys[first]) % buckets, *[b""] * 7, keys[text[lost]].tobytes(), r.nth[lost].astype(np.uint32).tobytes()))
+                    rows.append((int(keys[first]) % buckets, *[b""] * 8, keys[text[lost]].tobytes(), r.nth[lost].astype(np.uint32).tobytes()))
                 yield _batch(rows, _RUNS)
     return send
 
@@ -134,17 +166,18 @@ def _send_runs(buckets: int):
 def _judge_runs(buckets: int):
     """Runs with an equal one in an earlier document are gone; those that share a side of the anchor with another stay open."""
     def judge(batches):
-        parts = [[np.zeros(0, k)] for k in (_U, _U, _U, np.uint32, np.int64, np.int64)]
+        parts = [[np.zeros(0, k)] for k in (_U, _U, _U, np.int64, np.int64, np.int64)]
         for batch in batches:
             gone = _read(batch.column("gone_keys"), np.int64)
             if len(gone):
                 yield _reply(gone, _read(batch.column("gone_nth"), np.uint32), np.full(len(gone), GONE), buckets)
-            for bucket, run, right, left, nth, owner, orders, keys in zip(*(c.to_pylist() for c in batch.columns[:8])):
+            for bucket, run, right, left, gaps, begin, *owners in zip(*(c.to_pylist() for c in batch.columns[:9])):
                 run, right, left = (np.frombuffer(x, np.uint32).astype(_U) for x in (run, right, left))
-                owner = np.frombuffer(owner, np.uint32)
+                begin = np.repeat(np.frombuffer(begin, np.uint32), np.frombuffer(owners[0], np.uint32))
+                nth = np.cumsum(_unpack(gaps, len(run))[:len(run)]) - begin
                 high = _U(bucket + 1) << _U(32)
                 new = (mix(run | right << _U(32)) + mix(left | high), np.where(right > 0, right | high, 0), np.where(left > 0, left | high, 0),
-                       np.frombuffer(nth, np.uint32), np.frombuffer(orders, np.int64)[owner], np.frombuffer(keys, np.int64)[owner])
+                       nth, *_owners(*owners))
                 for part, x in zip(parts, new):
                     part.append(x)
         ident, right, left, nth, order, key = (np.concatenate(p) for p in parts)
@@ -172,34 +205,45 @@ def _answers(replies: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {int(keys[a]): (places[a:b], states[a:b]) for a, b in zip([0, *cuts], [*cuts, len(keys)]) if a < b}
 
 
-def _kept(text: bytes, starts: np.ndarray) -> tuple[int, int, bytes]:
-    """Bytes and spans removed by the strings that start at the given places, and the rest."""
-    if not len(starts):
-        return 0, 0, text
-    cover = np.zeros(len(text) + 1, np.int32)
-    np.add.at(cover, starts, 1)
-    np.add.at(cover, starts + LENGTH, -1)
-    gone = np.cumsum(cover)[:-1] > 0
-    return int(gone.sum()), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])), np.frombuffer(text, np.uint8)[~gone].tobytes()
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bytes [a, b) that runs of strings cover, with touching ones joined; starts first, then ends."""
+    by = np.argsort(starts)
+    starts, ends = starts[by].astype(np.int64), (starts + counts)[by].astype(np.int64) + LENGTH - 1
+    ends = np.maximum.accumulate(ends) if len(ends) else ends
+    new = np.append(True, starts[1:] > ends[:-1]) if len(starts) else np.zeros(0, bool)
+    return np.stack([starts[new], ends[np.append(np.flatnonzero(new)[1:] - 1, len(ends) - 1)] if len(ends) else ends])
+
 
+_RESULT = {"order": "long", "key": "long", "n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary", "digest": "string"}
+_PENDING = {"spans": "binary", "open_at": "binary", "open_count": "binary", "open_bucket": "binary", "open_text": "binary"}
 
-_RESULT = [("order", pa.int64()), ("key", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-           ("kept", pa.binary()), ("digest", pa.string()), ("text", pa.binary()), ("gone", pa.binary()), ("open", pa.binary())]
-_RESULT_SQL = ("order long, key long, n_bytes long, n_removed long, n_spans long, kept binary, digest string, text binary, gone binary, open binary")
 
+def _table(rows: list[tuple], columns: dict[str, str]) -> pa.Table:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+    values = list(zip(*rows)) or [()] * len(columns)
+    return pa.Table.from_arrays([pa.array(v, kinds[k]) for v, k in zip(values, columns.values())], list(columns))
 
-def _finished(order, key, text, starts, keep_text):
-    removed, spans, rest = _kept(text, starts)
-    return (order, key, len(text), removed, spans, rest if keep_text else None, hashlib.sha256(rest).hexdigest(), None, None, None)
 
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{n} {k}" for n, k in columns.items())
 
-def _apply_runs(keep_text: bool):
-    """Finishes the documents without open runs; the others are passed on with what is known."""
+
+def _finished(order: int, key: int, text: bytes, spans: np.ndarray, keep_text: bool) -> tuple:
+    starts, ends = spans.tolist()
+    rest = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+    return order, key, len(text), len(text) - len(rest), len(starts), rest if keep_text else None, hashlib.sha256(rest).hexdigest()
+
+
+_NONE = np.zeros((2, 0), np.int64)
+
+
+def _apply_runs(keep_text: bool, buckets: int):
+    """Finishes the documents without open runs; of the others it returns what is gone, and the text of the open runs."""
     def apply(texts: pa.Table, replies: pa.Table) -> pa.Table:
         answers, unpack = _answers(replies), zstandard.ZstdDecompressor()
         orders, keys = texts["order"].to_pylist(), texts["key"].to_pylist()
         raw = [unpack.decompress(t) if t else b"" for t in texts["packed"].to_pylist()]
-        out = [_finished(o, k, t, (), keep_text) for o, k, t in zip(orders, keys, raw) if k not in answers]
+        out = [_finished(o, k, t, _NONE, keep_text) + (None,) * 5 for o, k, t in zip(orders, keys, raw) if k not in answers]
         rest = [i for i, k in enumerate(keys) if k in answers]
         for first, data, bounds in text_chunks(pa.array([raw[i] for i in rest], pa.large_binary())):
             runs = Runs(data, bounds)
@@ -207,59 +251,75 @@ def _apply_runs(keep_text: bool):
             for j in range(len(bounds) - 1):
                 i = rest[first + j]
                 places, states = answers[keys[i]]
-                gone, still = (np.unique(begin[j] + places[states == s].astype(np.int64)) for s in (GONE, OPEN))
-                starts = runs.strings(gone)[0] - bounds[j]
+                gone, still = (begin[j] + places[states == s].astype(np.int64) for s in (GONE, OPEN))
+                spans = _spans(runs.start[gone] - bounds[j], runs.count[gone])
                 if len(still):
-                    at, ident = runs.strings(still)
-                    strings = np.stack([(at - bounds[j]).astype(_U), ident])
-                    out.append((orders[i], keys[i], len(raw[i]), None, None, None, None, zstandard.compress(raw[i], 1),
-                                starts.astype(np.uint32).tobytes(), strings.tobytes()))
+                    at, count = runs.start[still] - bounds[j], runs.count[still]
+                    out.append((orders[i], keys[i], *[None] * 5, spans.astype(np.uint32).tobytes(), at.astype(np.uint32).tobytes(),
+                                count.astype(np.uint8).tobytes(), (runs.anchor[still] % _U(buckets)).astype(np.uint32).tobytes(),
+                                b"".join(raw[i][a:a + n + LENGTH - 1] for a, n in zip(at.tolist(), count.tolist()))))
                 else:
-                    out.append(_finished(orders[i], keys[i], raw[i], starts, keep_text))
-        columns = list(zip(*out)) or [()] * len(_RESULT)
-        return pa.Table.from_arrays([pa.array(c, k) for c, (_, k) in zip(columns, _RESULT)], [n for n, _ in _RESULT])
+                    out.append(_finished(orders[i], keys[i], raw[i], spans, keep_text) + (None,) * 5)
+        return _table(out, _RESULT | _PENDING)
     return apply
 
 
-def _send_strings(buckets: int):
+_OPEN = ["bucket", "text", "count", "at", "times", "orders", "keys"]
+
+
+def _send_open(buckets: int):
+    """The texts of open runs, by the bucket of their anchor."""
     def send(batches):
         for batch in batches:
-            orders, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            both = [np.frombuffer(x, _U).reshape(2, -1) for x in batch.column(2).to_pylist()]
-            owner = np.repeat(np.arange(len(both)), [x.shape[1] for x in both])
-            at, ident = np.concatenate([np.zeros((2, 0), _U), *both], 1)
-            rows = []
-            for bucket, (ident, at, own) in packed((ident % _U(buckets)).astype(np.int64), ident, at.astype(np.uint32), owner.astype(np.int32)):
-                used, own = np.unique(np.frombuffer(own, np.int32), return_inverse=True)
-                rows.append((bucket, ident, at, own.astype(np.uint32).tobytes(), orders[used].tobytes(), keys[used].tobytes()))
-            yield _batch(rows, ["bucket", "strings", "places", "owner", "orders", "keys"])
+            orders, keys = batch.column("order").to_numpy(), batch.column("key").to_numpy()
+            at, count, bucket, text = (_read(batch.column(f"open_{c}"), k) for c, k in (
+                ("at", np.uint32), ("count", np.uint8), ("bucket", np.uint32), ("text", np.uint8)))
+            owner = np.repeat(np.arange(len(batch)), [len(x) for x in batch.column("open_count").to_pylist()])
+            size = count.astype(np.int64) + LENGTH - 1
+            begin, rows = np.cumsum(size) - size, []
+            for b, (run,) in packed(bucket, np.arange(len(at))):
+                run = np.frombuffer(run, np.int64)
+                inside = np.repeat(begin[run] - np.cumsum(size[run]) + size[run], size[run]) + np.arange(size[run].sum())
+                rows.append((b, text[inside].tobytes(), count[run].tobytes(), at[run].tobytes(), *_owned(owner[run], orders, keys)))
+            yield _batch(rows, _OPEN)
     return send
 
 
-def _judge_strings(buckets: int):
+def _judge_open(buckets: int):
+    """Strings of open runs that an earlier document has; neighbours are answered together, their number as the state."""
     def judge(batches):
-        parts = [[np.zeros(0, k)] for k in (_U, np.uint32, np.int64, np.int64)]
+        parts = [[np.zeros(0, k)] for k in (np.uint8, np.uint8, np.uint32, np.int64, np.int64)]
         for batch in batches:
-            for _, ident, at, owner, orders, keys in zip(*(c.to_pylist() for c in batch.columns)):
-                owner = np.frombuffer(owner, np.uint32)
-                new = np.frombuffer(ident, _U), np.frombuffer(at, np.uint32), np.frombuffer(orders, np.int64)[owner], np.frombuffer(keys, np.int64)[owner]
+            for _, text, count, at, *owners in zip(*(c.to_pylist() for c in batch.columns)):
+                new = np.frombuffer(text, np.uint8), np.frombuffer(count, np.uint8), np.frombuffer(at, np.uint32), *_owners(*owners)
                 for part, x in zip(parts, new):
                     part.append(x)
-        ident, at, order, key = (np.concatenate(p) for p in parts)
-        gone = _later(ident, order)
-        yield _reply(key[gone], at[gone], np.full(int(gone.sum()), GONE), buckets)
+        text, count, at, order, key = (np.concatenate(p) for p in parts)
+        count = count.astype(np.int64)
+        size = count + LENGTH - 1
+        run = np.repeat(np.arange(len(count)), count)
+        inside = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+        gone = np.flatnonzero(_later(_strings(text)[(np.cumsum(size) - size)[run] + inside], order[run])) if len(run) else run
+        first = np.flatnonzero((np.diff(gone, prepend=-2) > 1) | (np.diff(run[gone], prepend=-1) > 0))
+        times = np.diff(np.append(first, len(gone)))
+        gone = gone[first]
+        yield _reply(key[run[gone]], at[run[gone]] + inside[gone], times, buckets)
     return judge
 
 
-def _apply_strings(keep_text: bool):
+def _apply_open(keep_text: bool):
+    """Finishes the documents with open runs. ``replies`` has their own row, with the spans known before, and the answers."""
     def apply(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        answers, out = _answers(replies), []
-        for order, key, text, gone in zip(*(texts[c].to_pylist() for c in ("order", "key", "text", "gone"))):
-            more = answers.get(key, (np.zeros(0, np.uint32),))[0]
-            starts = np.unique(np.concatenate([np.frombuffer(gone, np.uint32), more]).astype(np.int64))
-            out.append(_finished(order, key, zstandard.decompress(text), starts, keep_text))
-        columns = list(zip(*out)) or [()] * len(_RESULT)
-        return pa.Table.from_arrays([pa.array(c, k) for c, (_, k) in zip(columns, _RESULT)], [n for n, _ in _RESULT])
+        known = replies.filter(pc.is_valid(replies["spans"]))
+        spans = dict(zip(known["key"].to_pylist(), known["spans"].to_pylist()))
+        answers, out = _answers(replies.filter(pc.is_valid(replies["keys"]))), []
+        for order, key, text in zip(*(texts[c].to_pylist() for c in ("order", "key", "packed"))):
+            if key in spans:
+                starts, ends = np.frombuffer(spans[key], np.uint32).reshape(2, -1).astype(np.int64)
+                places, counts = answers.get(key, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+                every = _spans(np.append(starts, places), np.append(ends - starts - LENGTH + 1, counts))
+                out.append(_finished(order, key, zstandard.decompress(text), every, keep_text))
+        return _table(out, _RESULT)
     return apply
 
 
@@ -287,13 +347,14 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True, id_col: str = "doc_i
     replies = sent.mapInArrow(_judge_runs(buckets), _REPLY)
     bucket = F.pmod("key", F.lit(buckets)).cast("int")
     whole = texts.withColumn("bucket", bucket).mapInArrow(_pack_texts, "bucket int, order long, key long, packed binary")
-    first = stored(whole.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(_apply_runs(keep_text), _RESULT_SQL), "repeats")
-    open_ = first.filter("open is not null")
-    strings = open_.select("order", "key", "open").mapInArrow(_send_strings(buckets), binary(["strings", "places", "owner", "orders", "keys"]))
-    replies = strings.repartition(parts, "bucket").mapInArrow(_judge_strings(buckets), _REPLY)
-    rest = open_.select(bucket.alias("bucket"), "order", "key", "text", "gone")
-    second = rest.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(_apply_strings(keep_text), _RESULT_SQL)
-    done = first.filter("open is null").unionByName(second)
+    first = stored(whole.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(
+        _apply_runs(keep_text, buckets), _ddl(_RESULT | _PENDING)), "repeats")
+    pending = first.filter("spans is not null")
+    sent = pending.mapInArrow(_send_open(buckets), binary(_OPEN[1:])).repartition(parts, "bucket")
+    answers = sent.mapInArrow(_judge_open(buckets), _REPLY).unionByName(
+        pending.select(bucket.alias("bucket"), "key", "spans"), allowMissingColumns=True)
+    second = whole.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(_apply_open(keep_text), _ddl(_RESULT))
+    done = first.filter("spans is null").select(*_RESULT).unionByName(second)
     kept = [F.col("kept").cast("string").alias("kept")] * keep_text
     return done.select(F.when(F.col("order") != _LAST, F.col("order")).alias(id_col), "n_bytes", "n_removed", "n_spans", "digest", *kept)
 
