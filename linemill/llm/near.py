@@ -10,10 +10,11 @@ with a signature in common are compared. No link is lost:
   which a larger partner may lie.
 * Ranges may be empty, and shingles that many documents share say little. A set
   signs its rarer shingles first; if those fill no more ranges than may differ,
-  it signs all of them, and if need be again in another order. Two linked sets
+  it adds commoner ones, and if need be signs all again in another order. Two linked sets
   either meet before one of them has stopped, or both go on.
-* Sets with a common signature are compared with the first of them. Only those
-  that are not linked with it are compared with the rest.
+* Sets with a common signature are compared with the one that has the fewest
+  rare shingles: among many edited copies that is the one nearest to their
+  source. Only those that are not linked with it are compared with the rest.
 
 Equal sets count as one throughout, so that copies cost nothing. Signatures
 travel in packed arrays, a row for each bucket and task.
@@ -33,6 +34,12 @@ WORDS = 5
 PERCENT = 80
 #: A shingle that so many of the documents of one batch share counts as common; at most so many are kept.
 COMMON_IN_BATCH, MOST_COMMON = 12, 200_000
+#: Common shingles are graded by the share of documents that has them.
+SHARES = (0.0, 0.002, 0.02)
+#: Bits of a set's sketch: the parity of its shingles in each slot. Two sketches differ in no more bits than the sets in shingles.
+SKETCH = 2048
+#: Pairs that a task holds before it sends them on.
+PAIRS_AT_ONCE = 1_000_000
 _U = np.uint64
 _ORDER = mix(np.arange(101, 101 + WORDS, dtype=_U)) | _U(1)
 _SIZE_BITS = 20  # of a set's id, for its size
@@ -69,10 +76,16 @@ def _bands(most: int = 1 << 40) -> np.ndarray:
     return np.array(first)
 
 
-def signatures(shingles: np.ndarray, common: np.ndarray, bands: np.ndarray) -> np.ndarray:
-    """The signatures of one set for its own size band and the next."""
+def signatures(shingles: np.ndarray, common: np.ndarray, level: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, int]:
+    """The signatures of one set for its own size band and the next, and its number of rare shingles.
+
+    ``level`` grades the common shingles.
+    """
     own = int(np.searchsorted(bands, len(shingles), "right")) - 1
-    rare = shingles[~np.isin(shingles, common)] if len(common) else shingles
+    grade = np.zeros(len(shingles), np.int8)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        grade = np.where(common[at] == shingles, level[at], 0)
     out = []
     for band in (own, own + 1):
         largest = int(bands[band + 1]) - 1
@@ -80,7 +93,7 @@ def signatures(shingles: np.ndarray, common: np.ndarray, bands: np.ndarray) -> n
         ranges = differ + 1 + (differ + 4) // 8
         tries = 0
         while True:
-            keys = rare if not tries else shingles if tries == 1 else np.sort(mix(shingles + _U(tries)))
+            keys = shingles[grade <= tries] if tries <= len(SHARES) else np.sort(mix(shingles + _U(tries)))
             at = ((keys >> _U(32)) * _U(ranges)) >> _U(32)
             first = np.flatnonzero(np.diff(at, prepend=_U(ranges)))
             if len(first):
@@ -89,7 +102,7 @@ def signatures(shingles: np.ndarray, common: np.ndarray, bands: np.ndarray) -> n
             if len(first) > differ:
                 break
             tries += 1
-    return np.concatenate(out)
+    return np.concatenate(out), int(np.count_nonzero(grade == 0))
 
 
 def _describe(batches):
@@ -115,46 +128,48 @@ def _from_bytes(batches, kinds):
     return [np.concatenate(p) for p in parts]
 
 
-def _signed(common, bands, buckets):
+def _signed(common, level, bands, buckets):
     def sign(batches):
         for batch in batches:
-            found, owner, ids = [np.zeros(0, _U)], [np.zeros(0, np.int32)], []
+            found, owner, ids, ranks = [np.zeros(0, _U)], [np.zeros(0, np.int32)], [], []
             for s in shingle_sets(batch.column(0)):
                 if len(s):
-                    mine = signatures(s, common, bands)
+                    mine, rare = signatures(s, common, level, bands)
                     found.append(mine)
                     owner.append(np.full(len(mine), len(ids), np.int32))
                     ids.append(set_id(s))
-            found, owner, ids = np.concatenate(found), np.concatenate(owner), np.array(ids, np.int64)
+                    ranks.append(min(rare, 0xFFFF))
+            found, owner, ids, ranks = np.concatenate(found), np.concatenate(owner), np.array(ids, np.int64), np.array(ranks, np.uint16)
             rows = []
             for bucket, (key, own) in packed((found % _U(buckets)).astype(np.int64), found, owner):
                 key, own = np.frombuffer(key, _U), np.frombuffer(own, np.int32)
                 used, own = np.unique(own, return_inverse=True)
                 # Within a bucket 40 bits tell signatures apart; a rare clash costs one comparison.
                 rows.append((bucket, (key >> _U(32)).astype(np.uint32).tobytes(), (key >> _U(24)).astype(np.uint8).tobytes(),
-                             own.astype(np.uint16).tobytes(), ids[used].tobytes()))
+                             own.astype(np.uint16).tobytes(), ids[used].tobytes(), ranks[used].tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, [pa.int32()] + [pa.binary()] * 4)],
-                ["bucket", "high", "low", "owner", "ids"])
+                [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, [pa.int32()] + [pa.binary()] * 5)],
+                ["bucket", "high", "low", "owner", "ids", "ranks"])
     return sign
 
 
 def _met(buckets):
     """Sets that share a signature, as groups."""
     def meet(batches):
-        keys, sets = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+        keys, sets, ranks = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)]
         for batch in batches:
-            for bucket, high, low, own, ids in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, high, low, own, ids, rare in zip(*(c.to_pylist() for c in batch.columns)):
                 key = (np.frombuffer(high, np.uint32).astype(_U) << _U(8)) | np.frombuffer(low, np.uint8)
                 keys.append(key << _U(20) | _U(bucket))
                 sets.append(np.frombuffer(ids, np.int64)[np.frombuffer(own, np.uint16)])
-        keys, sets = np.concatenate(keys), np.concatenate(sets)
-        order = np.argsort(keys, kind="stable")
-        keys, sets = keys[order], sets[order]
+                ranks.append(np.frombuffer(rare, np.uint16)[np.frombuffer(own, np.uint16)])
+        keys, sets, ranks = np.concatenate(keys), np.concatenate(sets), np.concatenate(ranks)
+        order = np.argsort(keys)
+        keys, sets, ranks = keys[order], sets[order], ranks[order]
         same = np.diff(keys, prepend=keys[:1] + _U(1)) == 0 if len(keys) else np.zeros(0, bool)
         shared = same | np.append(same[1:], False)
         keys, sets = keys[shared], sets[shared]
-        order = np.lexsort((sets, keys))
+        order = np.lexsort((sets, ranks[shared], keys))
         keys, sets = keys[order], sets[order]
         fresh = np.ones(len(keys), bool)
         fresh[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
@@ -217,7 +232,14 @@ def _pairs(groups: DataFrame, pair_up) -> DataFrame:
 
     def send(batches):
         for batch in batches:
-            yield from _send_pairs([pair_up(*row) for row in zip(*(c.to_pylist() for c in batch.columns))], buckets)
+            found, n = [], 0
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                found.append(pair_up(*row))
+                n += found[-1].shape[1]
+                if n > PAIRS_AT_ONCE:
+                    yield from _send_pairs(found, buckets)
+                    found, n = [], 0
+            yield from _send_pairs(found, buckets)
 
     sent = groups.mapInArrow(send, "bucket int, a binary, b binary").repartition(buckets // 2, "bucket")
     return stored(sent.mapInArrow(_distinct_pairs, "a long, b long"), "near-pairs")
@@ -230,12 +252,25 @@ def _with_first(sets):
 
 def _with_rest(sets, apart):
     """Those that are not linked with the first, with all others."""
-    sets, apart = np.array(sets[1:]), np.intersect1d(sets[1:], apart)
+    sets, apart = np.array(sets[1:]), np.array(apart)
     return np.stack([np.repeat(apart, len(sets)), np.tile(sets, len(apart))])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    return np.packbits((np.bincount((shingles % _U(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).astype(bool)).tobytes()
+
+
+def _could_link(batches):
+    """Keeps the pairs whose sketches allow a link; most others go without a look at their shingles."""
+    for batch in batches:
+        a, b = (batch.column(i).to_numpy() for i in (0, 1))
+        x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), _U).reshape(len(batch), -1) for i in (2, 3))
+        keep = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + PERCENT) <= (100 - PERCENT) * (_size(a) + _size(b))
+        yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` with ``linked``, from the shingles of both sets."""
+    """The linked ones of ``pairs``, by the sketches and then the shingles of both sets."""
     def compare(batches):
         for batch in batches:
             linked = []
@@ -245,9 +280,12 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(100 * common >= PERCENT * (len(both) - common))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    left, right = (sets.select(F.col("set").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-    return stored(joined.mapInArrow(compare, "a long, b long, linked boolean"), "near-compared")
+    def with_both(pairs, column):
+        left, right = (sets.select(F.col("set").alias(c), F.col(column).alias(f"of_{c}")) for c in "ab")
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+
+    close = stored(with_both(pairs, "sketch").mapInArrow(_could_link, "a long, b long"), "near-close")
+    return stored(with_both(close, "shingles").mapInArrow(compare, "a long, b long, linked boolean").filter("linked").drop("linked"), "near-links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -285,10 +323,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = stored(kept.mapInArrow(_describe, f"id {id_type}, set long, n long, common boolean"), "near-sets")
     known = described.filter("not common").drop("common")
     often = described.filter("common").groupBy("set").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "set").limit(MOST_COMMON)
-    common = np.sort(np.array([r["set"] for r in often.collect()], np.int64).view(_U))
+    often = often.toArrow()
+    common, times = often["set"].to_numpy().view(_U), often["n"].to_numpy()
+    by = np.argsort(common)
+    common, level = common[by], np.searchsorted(np.array(SHARES) * known.count(), times[by], "right").astype(np.int8)
     parts = shuffle_partitions(docs)
     buckets = 2 * parts
-    signed = kept.select("text").mapInArrow(_signed(common, _bands(), buckets), "bucket int, high binary, low binary, owner binary, ids binary")
+    signed = kept.select("text").mapInArrow(_signed(common, level, _bands(), buckets), "bucket int, high binary, low binary, owner binary, ids binary, ranks binary")
     met = signed.repartition(parts, "bucket").mapInArrow(_met(buckets), "bucket int, size binary, sets binary")
     groups = stored(met.repartition(parts, "bucket").mapInArrow(_distinct_groups, "sets array<long>"), "near-groups")
 
@@ -301,18 +342,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         def shingles(batches):
             for batch in batches:
-                sets = [np.unique((s >> _U(32)).astype(np.uint32)).tobytes() for s in shingle_sets(batch.column(1))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set", "shingles"])
+                found = [(np.unique((s >> _U(32)).astype(np.uint32)).tobytes(), _sketch(s)) for s in shingle_sets(batch.column(1))]
+                shingles, sketches = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary()), pa.array(shingles, pa.binary())],
+                                                 ["set", "sketch", "shingles"])
 
-        return kept.join(wanted, "id").select("set", "text").mapInArrow(shingles, "set long, shingles binary").dropDuplicates(["set"])
+        return kept.join(wanted, "id").select("set", "text").mapInArrow(shingles, "set long, sketch binary, shingles binary").dropDuplicates(["set"])
 
     sets = stored(needed(pairs), "near-shingles")
-    compared = _compare(pairs, sets)
-    links = compared.filter("linked")
-    apart = compared.filter("not linked").groupBy(F.col("a").alias("first")).agg(F.collect_list("b").alias("apart"))
-    rest = members.withColumn("first", F.col("sets")[0]).join(apart, "first").select("sets", "apart")
-    rest = _pairs(rest, _with_rest).join(compared, ["a", "b"], "left_anti")
-    links = links.unionByName(_compare(rest, sets).filter("linked"))
+    links = _compare(pairs, sets)
+    sides = pairs.join(links, ["a", "b"], "left_anti").select(F.inline(F.array(
+        F.struct(F.col("a").alias("first"), F.col("b").alias("other")), F.struct(F.col("b").alias("first"), F.col("a").alias("other")))))
+    apart = sides.groupBy("first").agg(F.collect_list("other").alias("apart"))
+    rest = members.withColumn("first", F.col("sets")[0]).join(apart, "first").select(
+        "sets", F.array_intersect("sets", "apart").alias("apart")).filter(F.size("apart") > 0)
+    rest = _pairs(rest, _with_rest).join(pairs, ["a", "b"], "left_anti")
+    links = links.unionByName(_compare(rest, sets))
     roots = components(links)
     smallest = ids.join(roots, F.col("set") == F.col("node")).groupBy("root").agg(F.min("id").alias("component_id"))
     of_set = ids.join(roots, F.col("set") == F.col("node"), "left").join(smallest, "root", "left").select(
