@@ -14,7 +14,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from linemill.llm.common import byte_texts
 
@@ -23,7 +23,9 @@ WINDOW = 10
 MAX_ITEM_CHARS = 2_000_000
 _NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-LEAKS = StructType.fromDDL("n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
+_SPAN = StructType().add("start", "long").add("end", "long")
+LEAKS = (StructType().add("n_words", "long").add("n_hit", "long").add("items", ArrayType(StringType()))
+         .add("spans", ArrayType(_SPAN)))
 
 
 def _words(text: bytes) -> list[bytes]:

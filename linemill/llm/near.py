@@ -111,12 +111,12 @@ def _describe(batches):
         sets = list(shingle_sets(batch.column(1)))
         ids = pa.array([set_id(s) for s in sets], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array([len(s) for s in sets], pa.int64()),
-                                          pa.array([False] * len(sets))], ["id", "set", "n", "common"])
+                                          pa.array([False] * len(sets), pa.bool_())], ["id", "set", "n", "common"])
         every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, _U)
         often = np.unique(every[COMMON_IN_BATCH - 1:][every[COMMON_IN_BATCH - 1:] == every[:len(every) - COMMON_IN_BATCH + 1]])
         count = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(often), batch.column(0).type), pa.array(often.view(np.int64)),
-                                          pa.array(count), pa.array([True] * len(often))], ["id", "set", "n", "common"])
+                                          pa.array(count), pa.array([True] * len(often), pa.bool_())], ["id", "set", "n", "common"])
 
 
 def _from_bytes(batches, kinds):
