@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin a scan that yields fewer than ``min_partitions`` partitions.
-
-    Small inputs stored as one large file would otherwise run their per-line
-    parsing in a single task; large inputs already have many splits and are
-    returned unchanged.
-    """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
 
@@ -39,7 +27,7 @@ def pairs_within_groups(
     members: DataFrame,
     group: str,
     item: str,
-    chunk: int = 20_000,
+    chunk: int = 1_000,
     extra: list[str] | None = None,
 ) -> DataFrame:
     """Every unordered pair ``a < b`` of distinct items that share a group.

@@ -18,6 +18,7 @@ shares per target. The state is checkpointed every iteration to cut lineage.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,30 +205,22 @@ def pagerank_fixed_point(
     spark: SparkSession,
     links: DataFrame,
     rel_tol: float = 1e-7,
-    steps_per_check: int = 5,
-    max_iter: int = 2000,
+    steps_per_save: int = 5,
 ) -> DataFrame:
     """Ranks solved to the fixed point: ``node, rank``.
 
-    Starts from 1/N and stops once the L1 change of one step, scaled by the
-    contraction bound ``damping / (1 - damping)``, is below ``rel_tol`` times
-    the smallest possible rank ``teleport / N``; every rank is then within
-    that relative error of the exact solution. Several steps run per
-    checkpoint to save scheduling rounds.
+    Starts from 1/N. Each step shrinks the distance to the solution, at most 2
+    in sum, by the damping factor, so the number of steps after which every
+    rank is within ``rel_tol`` of the smallest possible one, ``teleport / N``,
+    is known beforehand. Several steps run per saved state.
     """
     graph = build_graph(spark, links)
     state = initial_state(graph, start=None)
-    bound = rel_tol * TELEPORT / graph.n * (1 - DAMPING) / DAMPING
-    done = 0
-    while done < max_iter:
-        for _ in range(steps_per_check - 1):
-            state = rank_step(graph, state).select("node", "d", "rank")
-        step = materialize(rank_step(graph, state))
-        done += steps_per_check
-        l1 = step.agg(F.sum(F.abs(F.col("rank") - F.col("old_rank"))).alias("l1")).first()["l1"] or 0.0
-        state = step.select("node", "d", "rank")
-        if l1 <= bound:
-            break
+    steps = math.ceil(math.log(2 * graph.n / (TELEPORT * rel_tol)) / math.log(1 / DAMPING))
+    for done in range(1, steps + 1):
+        state = rank_step(graph, state).select("node", "d", "rank")
+        if done % steps_per_save == 0:
+            state = materialize(state)
     return state.select("node", "rank")
 
 

@@ -75,7 +75,7 @@ def read_year_buckets(spark: SparkSession, path: str) -> DataFrame:
 # ---- friend recommendation --------------------------------------------------
 
 def friend_recommendation_job(spark: SparkSession, input_path: str, pairs_path: str, output_path: str,
-                              fmt: str = "table", chunk: int = 20_000) -> DataFrame:
+                              fmt: str = "table", chunk: int = 1_000) -> DataFrame:
     """Two stages: non-direct pairs with mutual counts, then one text list per user.
 
     Stage two starts only after stage one's output committed; both replace
@@ -183,13 +183,9 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
 
 # ---- TF-IDF -----------------------------------------------------------------
 
-def tfidf_job(spark: SparkSession, input_path: str, dictionary_path: str, output_path: str,
-              fmt: str = "table") -> DataFrame:
-    """Three stages under ``output_path``: ``counts`` (term counts and the corpus
-    total as separate ``kind`` parts), ``df`` (never replaced: a rerun onto it
-    fails) and ``scores`` (one ``doc_id<TAB>term:score<TAB>...`` line per post,
-    replaced on rerun). Rejected lines go to ``quarantine``.
-    """
+def count_terms_stage(spark: SparkSession, input_path: str, dictionary_path: str, output_path: str,
+                      fmt: str = "table") -> None:
+    """Term counts and the corpus total as separate ``kind`` parts of ``counts``; rejected lines in ``quarantine``."""
     parsed = posts.parse_posts(read_lines(spark, input_path, fmt)).persist()
     _quarantine(parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason"), f"{output_path}/quarantine")
     accepted = parsed.filter(F.col("reason").isNull()).select("line_id", "file_name", "doc_id", "text")
@@ -201,18 +197,38 @@ def tfidf_job(spark: SparkSession, input_path: str, dictionary_path: str, output
     counts.write.mode("overwrite").partitionBy("kind").text(f"{output_path}/counts")
     parsed.unpersist()
 
+
+def _stored_counts(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:
     stored = read_text(spark, f"{output_path}/counts")
     f = F.split("value", "\t")
-    tf_rows = stored.filter(F.col("kind") == "tf").select(
+    tf = stored.filter(F.col("kind") == "tf").select(
         F.get(f, 0).alias("doc_id"), F.get(f, 1).alias("term"), F.get(f, 2).cast("long").alias("tf")
     )
-    terms.document_frequency(tf_rows).select(tsv_line("term", F.col("df").cast("string")).alias("value")).write.mode(
-        "errorifexists"
-    ).text(f"{output_path}/df")
+    return tf, stored.filter(F.col("kind") == "total").select(F.col("value").cast("long").alias("n_docs"))
+
+
+def document_frequency_stage(spark: SparkSession, output_path: str) -> None:
+    """Posts per term in ``df``, from the stored counts. Never replaces earlier output."""
+    tf, _ = _stored_counts(spark, output_path)
+    lines = terms.document_frequency(tf).select(tsv_line("term", F.col("df").cast("string")).alias("value"))
+    lines.write.mode("errorifexists").text(f"{output_path}/df")
 
+
+def scores_stage(spark: SparkSession, output_path: str) -> DataFrame:
+    """One ``doc_id<TAB>term:score<TAB>...`` line per post in ``scores``, replaced on a rerun."""
+    tf, n_docs = _stored_counts(spark, output_path)
     g = F.split("value", "\t")
-    df_rows = read_text(spark, f"{output_path}/df").select(F.get(g, 0).alias("term"), F.get(g, 1).cast("long").alias("df"))
-    n_docs = stored.filter(F.col("kind") == "total").select(F.col("value").cast("long").alias("n_docs"))
-    vectors = terms.vector_text(terms.tfidf_scores(tf_rows, df_rows, n_docs))
+    df = read_text(spark, f"{output_path}/df").select(F.get(g, 0).alias("term"), F.get(g, 1).cast("long").alias("df"))
+    vectors = terms.vector_text(terms.tfidf_scores(tf, df, n_docs))
     vectors.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{output_path}/scores")
     return vectors
+
+
+def tfidf_job(spark: SparkSession, input_path: str, dictionary_path: str, output_path: str,
+              fmt: str = "table") -> DataFrame:
+    """All three stages in turn. With document frequencies stored already it is refused before anything is written."""
+    if fs.exists(spark, f"{output_path}/df"):
+        raise FileExistsError(f"document frequencies exist already: {output_path}/df")
+    count_terms_stage(spark, input_path, dictionary_path, output_path, fmt)
+    document_frequency_stage(spark, output_path)
+    return scores_stage(spark, output_path)

@@ -92,7 +92,7 @@ def _issue_counts(lines: DataFrame, source: str) -> DataFrame:
         "null_line", "empty_head", "empty_entry", "self_entry",
         "repeated_entry", "no_entries", "repeated_head", "repeated_line",
     ]
-    stacked = F.inline(F.array(*[F.struct(F.lit(i).alias("issue"), F.col(i).cast("long").alias("n")) for i in issues]))
+    stacked = F.inline(F.array(*[F.struct(F.lit(i).alias("issue"), F.coalesce(F.col(i).cast("long"), F.lit(0).cast("long")).alias("n")) for i in issues]))
     return totals.select(F.lit(source).alias("source"), stacked)
 
 

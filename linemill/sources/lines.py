@@ -31,9 +31,10 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` line by line, as a line table.
 
     ``file_name`` is the file's full path. ``line_id`` orders lines by file and
-    position within the read; it is unique but not dense.
+    position within the read; it is unique but not dense. Only a line feed ends
+    a line, so carriage returns stay in it.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

@@ -5,25 +5,9 @@ from linemill.functions.plan import pairs_within_groups
 from linemill.operators import friends
 from linemill.sources import adjacency
 
-SAMPLE = [
-    "u1\tu2\tu3\tu4",
-    "u2\tu1\tu7",
-    "u3\tu1\tu5\tu7",
-    "u4\tu1\tu5\tu7\tu6",
-    "u5\tu3\tu7\tu4",
-    "u6\tu7\tu4",
-    "u7\tu3\tu2\tu4\tu6",
-]
-
-EXPECTED = {
-    "u1": "u1\tu7:3,u5:2,u6:1,",
-    "u2": "u2\tu3:2,u4:2,u6:1,",
-    "u3": "u3\tu4:3,u2:2,u6:1,",
-    "u4": "u4\tu3:3,u2:2,",
-    "u5": "u5\tu1:2,u6:1,",
-    "u6": "u6\tu1:1,u2:1,u3:1,u5:1,",
-    "u7": "u7\tu1:3,",
-}
+SAMPLE = ["m1\tk1\tk2\tk3", "m2\tk1\tk2", "m3\tk2\tk3\tm1", "k1\tm1"]
+
+EXPECTED = {"k1": "k1\tk2:2,k3:1,", "k2": "k2\tk1:2,k3:2,", "k3": "k3\tk2:2,k1:1,"}
 
 
 def lists(spark, lines, chunk=20_000):
@@ -46,10 +30,10 @@ def test_row_counts_along_the_way(spark):
     pairs = friends.neighbor_pairs(edges)
     mutual = friends.mutual_counts(pairs)
     scored = friends.exclude_direct_pairs(mutual, direct)
-    assert (direct.count(), pairs.count(), mutual.count(), scored.count()) == (11, 23, 14, 9)
-    assert friends.mirror_pairs(scored).count() == 18
+    assert (direct.count(), pairs.count(), mutual.count(), scored.count()) == (8, 7, 5, 3)
+    assert friends.mirror_pairs(scored).count() == 6
     got = {(r["a"], r["b"]): r["mutual"] for r in scored.collect()}
-    assert ("u2", "u5") not in got and got.get(("u5", "u6")) == 1
+    assert ("k2", "m1") not in got and got.get(("k1", "k3")) == 1
 
 
 def test_triangle_repeats_and_lonely_users(spark):
@@ -83,17 +67,17 @@ def test_degrees_and_one_way(spark):
     df = lines_df(spark, SAMPLE)
     edges, heads = adjacency.friend_edges(df), adjacency.declared_heads(df)
     one_way = {(r["lister"], r["listed"]) for r in friends.one_way_friendships(edges, heads).collect()}
-    assert one_way == {("u5", "u7")}
+    assert one_way == {("m1", "k2"), ("m1", "k3"), ("m2", "k1"), ("m2", "k2"), ("m3", "k2"), ("m3", "k3"), ("m3", "m1")}
     deg = {r["node"]: (r["n_listed"], r["n_listed_by"], r["n_both"]) for r in friends.user_degrees(edges, heads).collect()}
-    assert deg["u5"] == (3, 2, 2) and deg["u7"] == (4, 5, 4)
+    assert deg["m1"] == (3, 2, 1) and deg["k1"] == (1, 2, 1)
 
 
 def test_mutual_friend_names(spark):
     edges = adjacency.friend_edges(lines_df(spark, SAMPLE))
     rows = {(r["a"], r["b"]): r["vias"] for r in friends.mutual_friend_names(edges).collect()}
-    assert rows[("u1", "u7")] == ["u2", "u3", "u4"]
+    assert rows[("k1", "k2")] == ["m1", "m2"]
     assert all(len(v) >= 1 for v in rows.values())
-    assert len(rows) == 9
+    assert len(rows) == 3
 
 
 def test_no_cartesian_product(spark):

@@ -32,8 +32,26 @@ def test_tfidf_job_never_replaces_df(spark, tmp_path):
     spark.createDataFrame([], "word string").write.parquet(words)
     rows = {r["doc_id"]: r["line"] for r in jobs.tfidf_job(spark, src, words, str(tmp_path / "out")).collect()}
     assert rows["d1"] == "d1\tdata:0\tspark:0\t"
-    with pytest.raises(Exception):
+    before = sorted(p.name for p in (tmp_path / "out").rglob("part-*"))
+    with pytest.raises(FileExistsError):
         jobs.tfidf_job(spark, src, words, str(tmp_path / "out"))
+    assert sorted(p.name for p in (tmp_path / "out").rglob("part-*")) == before
+    assert jobs.scores_stage(spark, str(tmp_path / "out")).count() == 2
+
+
+def test_text_folder_keeps_carriage_returns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_bytes(b"x\r y\nz\r\n")
+    got = {r["word"]: r["n"] for r in jobs.word_count_job(spark, str(tmp_path / "in"), str(tmp_path / "out"), fmt="text").collect()}
+    assert got == {"x\r": 1, "y": 1, "z\r": 1}
+
+
+@pytest.mark.parametrize("lines", [["1950-03-01 00:00:00\t2c"], ["bad"]])
+def test_monthly_job_writes_every_bucket(spark, tmp_path, lines):
+    lines_df(spark, lines).write.parquet(str(tmp_path / "in"))
+    out = jobs.monthly_top3_job(spark, str(tmp_path / "in"), str(tmp_path / "top"), str(tmp_path / "q"))
+    assert out.count() == (lines != ["bad"])
+    assert sorted(p.name for p in (tmp_path / "top").glob("bucket=*")) == ["bucket=0", "bucket=1", "bucket=2"]
 
 
 def test_friend_job_lines(spark, tmp_path):

@@ -70,3 +70,12 @@ def test_sketches_on_whole_text(spark):
         for q, got in ((0.5, r["p50"]), (0.9, r["p90"])):
             target = math.ceil(q * len(vs))
             assert any(abs(i + 1 - target) <= slack for i, v in enumerate(vs) if v == got)
+
+
+def test_adjacency_report_of_empty_tables_is_zero(spark):
+    from linemill.sources.adjacency import adjacency_quality_report
+    from linemill.sources.lines import LINE_SCHEMA
+
+    empty = spark.createDataFrame([], LINE_SCHEMA)
+    rows = adjacency_quality_report(empty, empty).collect()
+    assert len(rows) == 16 and {r["n"] for r in rows} == {0}

@@ -8,8 +8,8 @@ def counts(df):
 
 
 def test_sample_counts(spark):
-    lines = lines_df(spark, ["hello world", "hello hadoop", "hadoop hbase zookeeper"])
-    assert counts(words.word_count(lines)) == {"hello": 2, "world": 1, "hadoop": 2, "hbase": 1, "zookeeper": 1}
+    lines = lines_df(spark, ["rain on rain", "sun, then rain", "Sun on snow"])
+    assert counts(words.word_count(lines)) == {"rain": 3, "on": 2, "sun,": 1, "then": 1, "Sun": 1, "snow": 1}
 
 
 def test_single_space_tokens(spark):
