@@ -12,9 +12,12 @@ with a signature in common are compared. No link is lost:
   signs its rarer shingles first; if those fill no more ranges than may differ,
   it adds commoner ones, and if need be signs all again in another order. Two linked sets
   either meet before one of them has stopped, or both go on.
-* Sets with a common signature are compared with the one that has the fewest
+* Sets with a common signature form a star around the one that has the fewest
   rare shingles: among many edited copies that is the one nearest to their
-  source. Only those that are not linked with it are compared with the rest.
+  source. All are compared with this centre.
+* A member that is not linked with its centre is compared with the closest of
+  those that are, by sketches. Only if that fails too, it is compared with every
+  member whose sketch allows a link. Groups need no more links than that.
 
 Equal sets count as one throughout, so that copies cost nothing. Signatures
 travel in packed arrays, a row for each bucket and task.
@@ -38,8 +41,8 @@ COMMON_IN_BATCH, MOST_COMMON = 12, 200_000
 SHARES = (0.0, 0.002, 0.02)
 #: Bits of a set's sketch: the parity of its shingles in each slot. Two sketches differ in no more bits than the sets in shingles.
 SKETCH = 2048
-#: Pairs that a task holds before it sends them on.
-PAIRS_AT_ONCE = 1_000_000
+#: Members of a star whose sketches are compared with those of as many others at once.
+BLOCK = 2048
 _U = np.uint64
 _ORDER = mix(np.arange(101, 101 + WORDS, dtype=_U)) | _U(1)
 _SIZE_BITS = 20  # of a set's id, for its size
@@ -130,14 +133,17 @@ def _from_bytes(batches, kinds):
 
 def _signed(common, level, bands, buckets):
     def sign(batches):
+        seen = set()
         for batch in batches:
             found, owner, ids, ranks = [np.zeros(0, _U)], [np.zeros(0, np.int32)], [], []
             for s in shingle_sets(batch.column(0)):
-                if len(s):
+                own = set_id(s)
+                if len(s) and own not in seen:
+                    seen.add(own)
                     mine, rare = signatures(s, common, level, bands)
                     found.append(mine)
                     owner.append(np.full(len(mine), len(ids), np.int32))
-                    ids.append(set_id(s))
+                    ids.append(own)
                     ranks.append(min(rare, 0xFFFF))
             found, owner, ids, ranks = np.concatenate(found), np.concatenate(owner), np.array(ids, np.int64), np.array(ranks, np.uint16)
             rows = []
@@ -154,7 +160,7 @@ def _signed(common, level, bands, buckets):
 
 
 def _met(buckets):
-    """Sets that share a signature, as groups."""
+    """Distinct pairs of a centre and another set that share a signature, packed by bucket."""
     def meet(batches):
         keys, sets, ranks = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)]
         for batch in batches:
@@ -171,106 +177,53 @@ def _met(buckets):
         keys, sets = keys[shared], sets[shared]
         order = np.lexsort((sets, ranks[shared], keys))
         keys, sets = keys[order], sets[order]
-        fresh = np.ones(len(keys), bool)
-        fresh[1:] = (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1])
-        keys, sets = keys[fresh], sets[fresh]
         first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + _U(1)))
-        size = np.diff(np.append(first, len(keys)))
-        keep = np.repeat(size > 1, size)
-        sets, size = sets[keep], size[size > 1]
-        yield from _send_groups(sets, size, buckets)
+        centre = np.repeat(sets[first], np.diff(np.append(first, len(keys))))
+        star, member = _distinct(centre[sets != centre], sets[sets != centre])
+        rows = [(bucket, *x) for bucket, x in packed((mix(star.astype(_U) + mix(member.astype(_U))) % _U(buckets)).astype(np.int64), star, member)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, [pa.int32(), pa.binary(), pa.binary()])],
+                                         ["bucket", "a", "b"])
     return meet
 
 
-def _send_groups(sets, size, buckets):
-    first = np.cumsum(size) - size
-    key = mix(np.add.reduceat(mix(sets.astype(_U)), first)) if len(size) else np.zeros(0, _U)
-    _, one = np.unique(key, return_index=True)
-    rows = []
-    for bucket, (at,) in packed((key[one] % _U(buckets)).astype(np.int64), one):
-        at = np.frombuffer(at, np.int64)
-        inside = np.repeat(first[at] - np.cumsum(size[at]) + size[at], size[at]) + np.arange(size[at].sum())
-        rows.append((bucket, size[at].astype(np.int64).tobytes(), sets[inside].tobytes()))
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, [pa.int32(), pa.binary(), pa.binary()])],
-                                     ["bucket", "size", "sets"])
-
-
-def _distinct_groups(batches):
-    size, sets = _from_bytes(batches, (np.int64, np.int64))
-    first = np.cumsum(size) - size
-    key = mix(np.add.reduceat(mix(sets.astype(_U)), first)) if len(size) else np.zeros(0, _U)
-    one = np.sort(np.unique(key, return_index=True)[1])
-    for a in range(0, len(one), 20_000):
-        groups = [sets[first[i]:first[i] + size[i]] for i in one[a:a + 20_000]]
-        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.list_(pa.int64()))], ["sets"])
-
-
-def _similar_size(a, b):
-    small, large = np.minimum(_size(a), _size(b)), np.maximum(_size(a), _size(b))
-    return 100 * small >= PERCENT * large
-
-
-def _send_pairs(pairs, buckets):
-    """Distinct pairs (smaller, larger) of similar size, packed by bucket."""
-    a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], 1)
-    keep = _similar_size(a, b) & (a != b)
-    both = np.unique(np.stack([np.minimum(a, b)[keep], np.maximum(a, b)[keep]]), axis=1)
-    rows = [(bucket, *x) for bucket, x in packed((mix(both[0].astype(_U) + mix(both[1].astype(_U))) % _U(buckets)).astype(np.int64), *both)]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 3, [pa.int32(), pa.binary(), pa.binary()])],
-                                     ["bucket", "a", "b"])
+def _distinct(a, b):
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    fresh = np.ones(len(a), bool)
+    fresh[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[fresh], b[fresh]
 
 
 def _distinct_pairs(batches):
-    a, b = _from_bytes(batches, (np.int64, np.int64))
-    a, b = np.unique(np.stack([a, b]), axis=1)
+    a, b = _distinct(*_from_bytes(batches, (np.int64, np.int64)))
     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _pairs(groups: DataFrame, pair_up) -> DataFrame:
-    """Distinct pairs that ``pair_up`` makes of each row."""
-    buckets = 2 * shuffle_partitions(groups)
-
-    def send(batches):
-        for batch in batches:
-            found, n = [], 0
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                found.append(pair_up(*row))
-                n += found[-1].shape[1]
-                if n > PAIRS_AT_ONCE:
-                    yield from _send_pairs(found, buckets)
-                    found, n = [], 0
-            yield from _send_pairs(found, buckets)
-
-    sent = groups.mapInArrow(send, "bucket int, a binary, b binary").repartition(buckets // 2, "bucket")
-    return stored(sent.mapInArrow(_distinct_pairs, "a long, b long"), "near-pairs")
-
-
-def _with_first(sets):
-    sets = np.array(sets)
-    return np.stack([np.full(len(sets) - 1, sets[0]), sets[1:]])
-
-
-def _with_rest(sets, apart):
-    """Those that are not linked with the first, with all others."""
-    sets, apart = np.array(sets[1:]), np.array(apart)
-    return np.stack([np.repeat(apart, len(sets)), np.tile(sets, len(apart))])
-
-
 def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits((np.bincount((shingles % _U(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).astype(bool)).tobytes()
 
 
+def _room(a, b, x, y):
+    """How far two sets with sketches x and y are from being too different to be linked; below 0 they are not."""
+    return (100 - PERCENT) * (_size(a) + _size(b)) - (100 + PERCENT) * np.bitwise_count(x ^ y).sum(-1, dtype=np.int64)
+
+
 def _could_link(batches):
     """Keeps the pairs whose sketches allow a link; most others go without a look at their shingles."""
     for batch in batches:
         a, b = (batch.column(i).to_numpy() for i in (0, 1))
         x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), _U).reshape(len(batch), -1) for i in (2, 3))
-        keep = np.bitwise_count(x ^ y).sum(1, dtype=np.int64) * (100 + PERCENT) <= (100 - PERCENT) * (_size(a) + _size(b))
+        keep = _room(a, b, x, y) >= 0
         yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The linked ones of ``pairs``, by the sketches and then the shingles of both sets."""
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    left, right = (sets.select(F.col("set").alias(c), F.col(column).alias(f"of_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The linked ones of ``pairs``, by the shingles of both sets."""
     def compare(batches):
         for batch in batches:
             linked = []
@@ -280,12 +233,51 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(100 * common >= PERCENT * (len(both) - common))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
-    def with_both(pairs, column):
-        left, right = (sets.select(F.col("set").alias(c), F.col(column).alias(f"of_{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    compared = _with_both(pairs, sets, "shingles").mapInArrow(compare, "a long, b long, linked boolean")
+    return stored(compared.filter("linked").drop("linked"), "near-links")
 
-    close = stored(with_both(pairs, "sketch").mapInArrow(_could_link, "a long, b long"), "near-close")
-    return stored(with_both(close, "shingles").mapInArrow(compare, "a long, b long, linked boolean").filter("linked").drop("linked"), "near-links")
+
+def _within_stars(members: DataFrame, sets: DataFrame, closest: bool) -> DataFrame:
+    """(star, a, b): each open member a with members b that its sketch allows a link with.
+
+    With ``closest``, b is the closest settled member of each block; otherwise every one.
+    Stars with open members alone are looked at, in pairs of blocks of bounded size.
+    """
+    size = members.groupBy("star").agg(F.count("*").alias("n"), F.bool_and("settled").alias("done")).filter("n > 1 and not done")
+    block = F.pmod(F.xxhash64("set"), F.ceil(F.col("n") / BLOCK))
+    blocks = stored(members.join(size, "star").join(sets.select("set", "sketch"), "set").groupBy("star", block.alias("block")).agg(
+        F.collect_list(F.struct("set", "sketch", "settled")).alias("of")), "near-blocks")
+    those = lambda settled: F.filter("of", lambda m: m["settled"] == settled)
+    left = blocks.select("star", those(False).alias("left")).filter(F.size("left") > 0)
+    right = blocks.select("star", (those(True) if closest else F.col("of")).alias("right")).filter(F.size("right") > 0)
+
+    def near(batches):
+        for batch in batches:
+            for star, left, right in zip(*batch.columns):
+                (a, x), (b, y) = ((m.values.field("set").to_numpy(), np.frombuffer(b"".join(m.values.field("sketch").to_pylist()), _U).reshape(len(m), -1))
+                                  for m in (left, right))
+                for k in range(0, len(a), 16):
+                    some = a[k:k + 16, None]
+                    room = np.where(some == b, -1, _room(some, b, x[k:k + 16, None], y))
+                    i, j = np.nonzero((room >= 0) & (np.arange(len(b)) == room.argmax(1)[:, None]) if closest else room >= 0)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(i), star.as_py())), pa.array(some[i, 0]), pa.array(b[j])], ["star", "a", "b"])
+
+    return stored(left.join(right, "star").mapInArrow(near, "star long, a long, b long"), "near-close")
+
+
+def _links(stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all sets that links within the stars (centre a, member b) connect."""
+    close = stored(_with_both(stars, sets, "sketch").mapInArrow(_could_link, "a long, b long"), "near-close")
+    central = _linked(close, sets)
+    yes = F.lit(True).alias("settled")
+    members = stored(stars.join(central.select("a", "b", yes), ["a", "b"], "left").select(
+        F.col("a").alias("star"), F.col("b").alias("set"), F.coalesce("settled", F.lit(False)).alias("settled")), "near-members")
+    close = _within_stars(members, sets, closest=True)
+    second = _linked(close.select("a", "b").distinct(), sets)
+    joined = close.join(second, ["a", "b"]).select("star", F.col("a").alias("set"), F.lit(True).alias("joined")).distinct()
+    members = members.join(joined, ["star", "set"], "left").select("star", "set", (F.col("settled") | F.col("joined").isNotNull()).alias("settled"))
+    others = _within_stars(members, sets, closest=False).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return central.unionByName(second).unionByName(_linked(others.distinct(), sets))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -330,34 +322,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = shuffle_partitions(docs)
     buckets = 2 * parts
     signed = kept.select("text").mapInArrow(_signed(common, level, _bands(), buckets), "bucket int, high binary, low binary, owner binary, ids binary, ranks binary")
-    met = signed.repartition(parts, "bucket").mapInArrow(_met(buckets), "bucket int, size binary, sets binary")
-    groups = stored(met.repartition(parts, "bucket").mapInArrow(_distinct_groups, "sets array<long>"), "near-groups")
+    met = signed.repartition(parts, "bucket").mapInArrow(_met(buckets), "bucket int, a binary, b binary")
+    stars = stored(met.repartition(parts, "bucket").mapInArrow(_distinct_pairs, "a long, b long"), "near-stars")
 
     ids = known.filter("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    pairs = _pairs(groups, _with_first)
-    members = groups.filter(F.size("sets") > 2)
-
-    def needed(pairs):
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set")
-
-        def shingles(batches):
-            for batch in batches:
-                found = [(np.unique((s >> _U(32)).astype(np.uint32)).tobytes(), _sketch(s)) for s in shingle_sets(batch.column(1))]
-                shingles, sketches = zip(*found) if found else ((), ())
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary()), pa.array(shingles, pa.binary())],
-                                                 ["set", "sketch", "shingles"])
-
-        return kept.join(wanted, "id").select("set", "text").mapInArrow(shingles, "set long, sketch binary, shingles binary").dropDuplicates(["set"])
-
-    sets = stored(needed(pairs), "near-shingles")
-    links = _compare(pairs, sets)
-    sides = pairs.join(links, ["a", "b"], "left_anti").select(F.inline(F.array(
-        F.struct(F.col("a").alias("first"), F.col("b").alias("other")), F.struct(F.col("b").alias("first"), F.col("a").alias("other")))))
-    apart = sides.groupBy("first").agg(F.collect_list("other").alias("apart"))
-    rest = members.withColumn("first", F.col("sets")[0]).join(apart, "first").select(
-        "sets", F.array_intersect("sets", "apart").alias("apart")).filter(F.size("apart") > 0)
-    rest = _pairs(rest, _with_rest).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(_compare(rest, sets))
+    wanted = stored(stars.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set"), "near-wanted")
+
+    def shingles(batches):
+        for batch in batches:
+            # Rows that share an id may hold other texts, so other sets, too.
+            found = [(own, _sketch(s), np.unique((s >> _U(32)).astype(np.uint32)).tobytes())
+                     for own, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))) if own == set_id(s)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*found)) or [()] * 3, [pa.int64(), pa.binary(), pa.binary()])],
+                                             ["set", "sketch", "shingles"])
+
+    sets = kept.join(wanted, "id").select("set", "text").mapInArrow(shingles, "set long, sketch binary, shingles binary")
+    links = _links(stars, stored(sets.dropDuplicates(["set"]), "near-shingles"))
     roots = components(links)
     smallest = ids.join(roots, F.col("set") == F.col("node")).groupBy("root").agg(F.min("id").alias("component_id"))
     of_set = ids.join(roots, F.col("set") == F.col("node"), "left").join(smallest, "root", "left").select(

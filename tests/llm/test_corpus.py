@@ -164,3 +164,10 @@ def test_machine_learns_what_two_terms_mean_together(spark):
     scored = toxicity.score_toxicity(docs.filter("doc_id >= 900"), machine).collect()
     right = sum((r["score"] >= 0.5) == (rows[r["doc_id"]][2] == 1) for r in scored)
     assert right >= 0.95 * len(scored)
+
+
+def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
+    other = prose(9, 200)
+    docs = spark.createDataFrame([(1, BASE), (1, other), (2, EDITED), (3, other + " end")], "doc_id long, text string")
+    got = {(r["doc_id"], r["n_shingles"]): r["component_id"] for r in near.near_duplicates(docs).collect()}
+    assert set(got.values()) == {1} and len(got) == 4
