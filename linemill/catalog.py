@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from linemill.functions.plan import stored
 from linemill.operators import friends, linkrank, monthly, terms, words
 from linemill.sources import adjacency, posts, readings
 from linemill.session import new_run_dir
@@ -247,7 +248,8 @@ def _tf(spark, folder):
 
 
 def _scores(spark, folder, real_division: bool = False):
-    tf = _tf(spark, folder)
+    """Scores from stored term counts, so that posts are not parsed again for every use."""
+    tf = stored(_tf(spark, folder), "term-counts")
     return terms.tfidf_scores(tf, terms.document_frequency(tf), terms.corpus_size(_posts(spark, folder)), real_division)
 
 

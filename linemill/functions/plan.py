@@ -1,22 +1,18 @@
-"""Plan helpers: size-checked broadcasts and skew-safe pair generation."""
+"""Plan helpers: stored intermediate tables and skew-safe pair generation."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Default row limit under which a lookup side is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+from linemill.session import new_run_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``max_rows`` rows.
-
-    Above the limit the frame is returned unchanged, so Spark plans a shuffle
-    join (which adaptive execution may still turn into a broadcast).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh table in the shared work folder and read it back, so that it is computed once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _salt_count(n: Column, chunk: int) -> Column:

@@ -8,12 +8,12 @@ page without links passes nothing on. The default run starts every rank at
 ``sum |trunc(1000 (r_i - r_{i-1}))| / (1000 N)`` is below 0.001, or after
 ``max_iter`` iterations.
 
-Execution plan per iteration: the rank state ``(node, d, rank)`` and the
-light edges ``(src, dst, m)`` are hash-partitioned the same way, so the
-share-spreading join needs no shuffle; the few sources with very many links
-(checked-size set) have their edges spread evenly and receive their ranks by
-broadcast. The only shuffle per iteration is the partial-then-final sum of
-shares per target. The state is checkpointed every iteration to cut lineage.
+Execution plan per iteration: edges never move. They lie hash-partitioned by
+``(src, part)``, where a page with many links has one part for every
+``LINKS_PER_PART`` of them and any other page has one. Two shuffles carry
+rows in proportion to pages, not links: each page's share goes to its parts, and
+the partial sums go to their targets, where the rank state already lies. The
+state is checkpointed every iteration to cut lineage.
 """
 
 from __future__ import annotations
@@ -21,17 +21,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.plan import broadcast_if_small
 from linemill.session import work_root
 
 DAMPING = 0.85
 TELEPORT = 0.15
 TOLERANCE = 0.001
 MAX_ITER = 100
-HEAVY_SOURCE_LINKS = 50_000
+#: Links of one page that one task takes.
+LINKS_PER_PART = 50_000
 
 
 @dataclass
@@ -39,11 +39,10 @@ class LinkGraph:
     """A link graph prepared for repeated rank updates."""
 
     nodes: DataFrame  # node, d (out-degree, 0 when none); hash-partitioned by node
-    light: DataFrame  # src, dst, m for ordinary sources; hash-partitioned by src
-    heavy: DataFrame | None  # src, dst, m for sources above the link threshold
-    heavy_sources: DataFrame | None  # src
+    edges: DataFrame  # src, part, dst, m; hash-partitioned by src and part
     n: int
     partitions: int
+    links_per_part: int
 
 
 def link_multiset(links: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def build_graph(
     spark: SparkSession,
     links: DataFrame,
     partitions: int | None = None,
-    heavy_source_links: int = HEAVY_SOURCE_LINKS,
+    links_per_part: int = LINKS_PER_PART,
 ) -> LinkGraph:
     """Prepare nodes, out-degrees and weighted edges once, checkpointed."""
     work_root(spark)
@@ -79,18 +78,18 @@ def build_graph(
     )
     nodes = materialize(nodes)
     n = nodes.count()
-    mult = e.groupBy("src", "dst").agg(F.count("*").alias("m"))
-    heavy_src = deg.filter(F.col("d") > heavy_source_links).select(F.col("node").alias("src"))
-    n_heavy = heavy_src.count()
-    if n_heavy:
-        heavy_src = broadcast_if_small(heavy_src.checkpoint())
-        heavy = materialize(mult.join(heavy_src, "src", "left_semi").repartition(p, "src", "dst"))
-        light = mult.join(heavy_src, "src", "left_anti")
-    else:
-        heavy_src, heavy = None, None
-        light = mult
-    light = materialize(light.repartition(p, "src"))
-    return LinkGraph(nodes, light, heavy, heavy_src, n, p)
+    parts = _parts(F.col("d"), links_per_part)
+    edges = (
+        e.groupBy("src", "dst").agg(F.count("*").alias("m"))
+        .join(deg.withColumnRenamed("node", "src"), "src")
+        .select("src", F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"), "dst", "m")
+        .repartition(p, "src", "part")
+    )
+    return LinkGraph(nodes, materialize(edges), n, p, links_per_part)
+
+
+def _parts(links: Column, links_per_part: int) -> Column:
+    return F.ceil(links / links_per_part).cast("int")
 
 
 def initial_state(graph: LinkGraph, start: float | None = 1.0) -> DataFrame:
@@ -101,13 +100,11 @@ def initial_state(graph: LinkGraph, start: float | None = 1.0) -> DataFrame:
 
 def rank_step(graph: LinkGraph, state: DataFrame, damping: float = DAMPING, teleport: float = TELEPORT) -> DataFrame:
     """One update: ``node, d, old_rank, rank``."""
-    shares = state.filter(F.col("d") > 0).select(F.col("node").alias("src"), (F.col("rank") / F.col("d")).alias("share"))
-    flows = graph.light.join(shares.hint("shuffle_hash"), "src").select("dst", (F.col("share") * F.col("m")).alias("x"))
-    if graph.heavy is not None:
-        hot = F.broadcast(shares.join(graph.heavy_sources, "src", "left_semi"))
-        flows = flows.unionByName(
-            graph.heavy.join(hot, "src").select("dst", (F.col("share") * F.col("m")).alias("x"))
-        )
+    parts = F.sequence(F.lit(0), _parts(F.col("d"), graph.links_per_part) - 1)
+    shares = state.filter(F.col("d") > 0).select(
+        F.col("node").alias("src"), F.explode(parts).alias("part"), (F.col("rank") / F.col("d")).alias("share")
+    )
+    flows = graph.edges.join(shares.hint("shuffle_hash"), ["src", "part"]).select("dst", (F.col("share") * F.col("m")).alias("x"))
     inflow = flows.groupBy(F.col("dst").alias("node")).agg(F.sum("x").alias("inflow"))
     base = teleport / graph.n
     return state.join(inflow.hint("shuffle_hash"), "node", "left").select(
@@ -119,14 +116,22 @@ def rank_step(graph: LinkGraph, state: DataFrame, damping: float = DAMPING, tele
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df``, computing it once.
+    """Checkpoint ``df``, computing it once and remembering how it is partitioned.
 
     The frame is cached first so that the checkpoint's count and its file
     write both read the cache; the cache is dropped once the files exist.
+    Adaptive execution is off meanwhile, as the partitioning of its plans is
+    unknown until they have run, and later joins would shuffle again.
     """
-    df = df.persist()
-    saved = df.checkpoint()
-    df.unpersist()
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.persist()
+        saved = df.checkpoint()
+        df.unpersist()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
     return saved
 
 
@@ -177,9 +182,9 @@ def iterate_truncated(
 
 
 def pagerank(spark: SparkSession, links: DataFrame, max_iter: int = MAX_ITER, tol: float = TOLERANCE,
-             heavy_source_links: int = HEAVY_SOURCE_LINKS) -> RankRun:
+             links_per_part: int = LINKS_PER_PART) -> RankRun:
     """The default run: start at 1.0, truncated stopping rule."""
-    graph = build_graph(spark, links, heavy_source_links=heavy_source_links)
+    graph = build_graph(spark, links, links_per_part=links_per_part)
     return iterate_truncated(graph, initial_state(graph), max_iter=max_iter, tol=tol)
 
 

@@ -35,8 +35,8 @@ def test_iteration_limit(spark):
     assert not run.converged and run.iterations == 3
 
 
-def test_heavy_sources_split(spark):
-    run = linkrank.pagerank(spark, links(spark, SAMPLE), heavy_source_links=1)
+def test_pages_with_many_links_are_split(spark):
+    run = linkrank.pagerank(spark, links(spark, SAMPLE), links_per_part=1)
     expected = {"A": 0.197344109, "B": 0.333538768, "C": 0.374293225, "D": 0.121755991}
     assert run.iterations == 29 and ranks(run.ranks) == pytest.approx(expected, abs=1e-8)
 
@@ -82,3 +82,15 @@ def test_job_resumes_after_stop_and_partial_save(spark, tmp_path):
     assert {(r["iterations"], r["converged"]) for r in final} == {(29, True)}
     saved = spark.read.option("recursiveFileLookup", "true").text(f"{state}/iteration=00029").collect()
     assert sorted(r["value"].split("\t")[0] for r in saved) == ["A", "B", "C", "D"]
+
+
+def test_edges_stay_in_place(spark):
+    graph = linkrank.build_graph(spark, links(spark, SAMPLE))
+    state = linkrank.materialize(linkrank.rank_step(graph, linkrank.initial_state(graph))).select("node", "d", "rank")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = linkrank.rank_step(graph, state)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2, plan

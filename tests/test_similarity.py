@@ -18,7 +18,7 @@ def brute_force_neighbours(vectors, k=5):
             dot = sum(s * w[t] for t, s in v.items() if t in w)
             cos = dot / (norms[d] * norms[o])
             if cos > 1e-12:
-                scored.append((-cos, o))
+                scored.append((-round(cos, 12), o))
         out[d] = [(o, -c) for c, o in sorted(scored)[:k]]
     return {d: v for d, v in out.items() if v}
 
@@ -33,16 +33,12 @@ def test_similar_posts_equal_brute_force(spark):
     assert set(got) == set(expected)
     for d, rows in expected.items():
         assert [round(c, 9) for _, c in got[d]] == [round(c, 9) for _, c in rows], d
+        assert [o for o, _ in got[d]] == [o for o, _ in rows], d
 
 
-def test_approx_similar_posts_recall(spark):
+def test_approx_similar_posts_see_every_close_pair(spark):
     folder = data_dir("sf0.001")
-    exact = {}
-    for r in catalog.similar_posts(spark, folder).collect():
-        if r["pos"] == 1:
-            exact[r["doc_id"]] = r["other_id"]
-    approx = {}
-    for r in catalog.approx_similar_posts(spark, folder).collect():
-        approx.setdefault(r["doc_id"], set()).add(r["other_id"])
-    found = sum(1 for d, o in exact.items() if o in approx.get(d, ()))
-    assert found >= 0.6 * len(exact)
+    best = {r["doc_id"]: r for r in catalog.similar_posts(spark, folder).filter("pos = 1").collect()}
+    got = {r["doc_id"]: r for r in catalog.approx_similar_posts(spark, folder).filter("pos = 1").collect()}
+    close = [d for d, r in best.items() if r["cosine"] >= 0.3]
+    assert close and all(got[d]["other_id"] == best[d]["other_id"] for d in close)
