@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from linemill.llm.common import stored
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: A whole key block; one that is cut off ends at the next block or with the text.
+_KEY = (r"(?s)-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(.*?)"
+        r"(?:-----END [A-Z ]{0,30}PRIVATE KEY-----|(?=-----BEGIN )|\z)")
 #: Kinds of candidates in order: name, pattern, group that holds the value, least length of that value.
 PATTERNS = (
     ("assign", _ASSIGN, 1, 6),
@@ -22,12 +25,14 @@ PATTERNS = (
     ("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0),
     ("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0),
     ("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
-    ("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 0),
+    ("private_key", _KEY, 1, 0),
 )
 #: Kinds whose spans are always reported; the others only where the value looks live.
 ALWAYS = ("assign", "access", "hex")
 #: A value that this many owners hold is an example.
 SHARED_BY = 3
+#: White space and written-out line ends, by which copies of one key differ.
+_LAYOUT = r"\s|\\[nrt]"
 MASK = "[SECRET]"
 
 
@@ -39,12 +44,14 @@ def _candidates(text: Column, kind: int) -> Column:
 
     The text between the matches, cut by the same pattern, gives their places.
     """
-    _, pattern, group, least = PATTERNS[kind]
+    name, pattern, group, least = PATTERNS[kind]
     none = F.array().cast(f"array<{_FOUND}>")
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["0"])
         value = F.regexp_extract(x["1"], pattern, group)
+        if name == "private_key":
+            value = F.regexp_replace(value, _LAYOUT, "")
         one = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(x["1"])).alias("end"),
                        F.unhex(F.sha2(value, 256)).alias("value"))
         return F.struct(

@@ -121,6 +121,18 @@ def test_shared_values_are_examples_and_secrets_are_masked(spark):
     assert clean[2] == f"{shared} [SECRET]" and clean[3] == "[SECRET] end" and clean[4] is None
 
 
+def test_private_keys_are_told_apart_and_masked_whole(spark):
+    # Made-up key blocks for this test.
+    def block(body, end="\n-----END RSA PRIVATE KEY-----"):
+        return f"-----BEGIN RSA PRIVATE KEY-----\n{body}{end}"
+
+    shared = "c2hhcmVk\nZXhhbXBsZQ"
+    texts = [f"a {block(f'b3du{i}' * 9)} z" for i in range(4)] + [block(shared), block(shared.replace("\n", "\r\n")), block(shared)]
+    texts += [f"cut {block('Y3V0', '')}\n{block('bmV4dA')} end", f"open {block('b3Blbg', '')}"]
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact(frame(spark, texts), "source", "doc_id").collect()}
+    assert [clean[i] for i in range(9)] == ["a [SECRET] z"] * 4 + texts[4:7] + ["cut [SECRET][SECRET] end", "open [SECRET]"]
+
+
 def test_leaks_point_at_the_original_text(spark):
     item = "What is the tallest tree, and where does it grow in the world today?"
     items = spark.createDataFrame([(7, item), (8, "Short one!"), (9, None)], "item_id long, text string")
