@@ -143,6 +143,17 @@ def test_leaks_point_at_the_original_text(spark):
     assert f"Intro: {item.upper()} Outro"[span["start"]:span["end"]] == item.upper()[:-1]
 
 
+def test_large_test_sets_are_searched_in_blocks(spark, monkeypatch):
+    items = spark.createDataFrame([(i, prose(20 + i, 40)) for i in range(6)] + [(6, prose(30, 400)), (7, "Short one!")], "item_id long, text string")
+    texts = [prose(20, 40) + " - " + prose(21, 40), prose(30, 400), "a short, ONE or short one", prose(40, 90), prose(25, 40)[30:200], None, "", prose(30, 400)[900:1300]]
+    docs = frame(spark, texts + texts[:1])
+    whole = sorted(map(str, leaks.find_leaks(docs, items).collect()))
+    left = sorted(r["doc_id"] for r in leaks.drop_leaks(docs, items).collect())
+    monkeypatch.setattr(leaks, "MAX_ITEM_CHARS", 700)
+    assert sorted(map(str, leaks.find_leaks(docs, items).collect())) == whole
+    assert sorted(r["doc_id"] for r in leaks.drop_leaks(docs, items).collect()) == left == [3, 5, 6]
+
+
 def test_ablation_counts_what_a_rule_alone_removes(spark):
     ledger = quality.rule_ledger(frame(spark, ["a b", prose(1, 80), "word " * 200, "X# " * 60]))
     rows = {r["rule"]: (r["failed"], r["only_this"]) for r in quality.ablation(ledger, "standard-1").collect()}
