@@ -30,10 +30,11 @@ from linemill.llm.common import byte_texts, id_share, mix, powers, prefix_hash,
 
 #: Most words that are sent to every task; a word takes about 150 bytes there.
 COMMON_WORDS = 150_000
-#: Bytes of the longest piece; longer words than LONG are summed over parts of that length.
-LONGEST_PIECE, LONG = 12, 256
-#: Rounds of expectation maximisation for the pieces' probabilities, on at most so many distinct words.
-ROUNDS, SAMPLE_WORDS = 4, 200_000
+#: Pieces of at most SHORT bytes are looked up at every byte at once, the few longer ones by themselves;
+#: longer words than LONG are summed over parts of that length.
+SHORT, LONG = 12, 256
+#: Rounds of expectation maximisation for the pieces' probabilities, on all distinct words.
+ROUNDS = 4
 #: Classes of text with word counts of their own; rarer ones share the last.
 CLASSES = 8
 #: Weight of a class's own counts beside those of all texts.
@@ -49,6 +50,7 @@ class Lattice:
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray):
         self.scores = np.append(scores, -np.inf)
+        self.longer = sorted({len(p) for p in pieces if len(p) > SHORT})
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(p) for p in pieces])
         keys = self._hash(data, ends - [len(p) for p in pieces], ends)
@@ -68,18 +70,33 @@ class Lattice:
         h = prefix_hash(data) if h is None else h
         return mix((h[ends] - h[starts]) * powers(len(data) + 1)[1][starts])
 
-    def _arcs(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
-        """The piece of each length that begins at each byte; ``room`` bytes are left of its word."""
-        h, out = prefix_hash(data), np.full((LONGEST_PIECE + 1, len(data)), len(self.scores) - 1, np.int32)
-        for n in range(1, LONGEST_PIECE + 1):
+    def _pieces(self, h: np.ndarray, data: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+        """The piece of ``n`` bytes at each start; the last score stands for none."""
+        key = self._hash(data, starts, starts + n, h)
+        piece = np.full(len(starts), len(self.scores) - 1, np.int32)
+        for shift, keys, pieces in self.tables:
+            slot = (key >> shift) & np.uint64((1 << 18) - 1)
+            piece = np.where(keys[slot] == key, pieces[slot], piece)
+        return piece
+
+    def _arcs(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The short piece of each length that begins at each byte, and (start, length, piece) of all longer ones.
+
+        ``room`` bytes are left of a byte's word.
+        """
+        h, out = prefix_hash(data), np.full((SHORT + 1, len(data)), len(self.scores) - 1, np.int32)
+        for n in range(1, SHORT + 1):
             starts = np.flatnonzero(room >= n)
-            key = self._hash(data, starts, starts + n, h)
-            piece = np.full(len(starts), len(self.scores) - 1, np.int32)
-            for shift, keys, pieces in self.tables:
-                slot = (key >> shift) & np.uint64((1 << 18) - 1)
-                piece = np.where(keys[slot] == key, pieces[slot], piece)
-            out[n, starts] = piece
-        return out
+            out[n, starts] = self._pieces(h, data, starts, n)
+        longer, starts = [np.zeros((3, 0), np.int64)], np.arange(len(data))
+        for n in self.longer:
+            starts = starts[room[starts] >= n]
+            if not len(starts):
+                break
+            piece = self._pieces(h, data, starts, n)
+            found = np.flatnonzero(piece < len(self.scores) - 1)
+            longer.append(np.stack([starts[found], np.full(len(found), n), piece[found]]))
+        return out, np.concatenate(longer, axis=1)
 
     def _sum(self, terms: np.ndarray) -> np.ndarray:
         top = terms.max(0)
@@ -95,27 +112,39 @@ class Lattice:
         data = np.frombuffer(b" ".join(words) + b" ", np.uint8)  # the space ends a word, as a piece of its own
         size = np.array([len(w) for w in words]) + 1
         start = np.cumsum(size) - size
-        arcs = self._arcs(data, np.repeat(start + size, size) - np.arange(len(data)))
+        arcs, (at, length, piece) = self._arcs(data, np.repeat(start + size, size) - np.arange(len(data)))
         score = self.scores[arcs]
         width = int(size[0])
+        word = np.searchsorted(start, at, "right") - 1
+        first = at - start[word]
+        last = first + length
+        by_first, by_last = ({j: np.flatnonzero(x == j) for j in np.unique(x)} for x in (first, last))
         active = np.searchsorted(-size, -np.arange(width + 1), "right")  # words of at least so many bytes
         forward = np.full((width + 1, len(words)), -np.inf)
         forward[0] = 0
         for j in range(1, width + 1):
-            n, lengths = active[j], range(1, min(j, LONGEST_PIECE) + 1)
+            n, lengths = active[j], range(1, min(j, SHORT) + 1)
             forward[j, :n] = self._sum(np.stack([forward[j - k, :n] + score[k, start[:n] + j - k] for k in lengths]))
+            if j in by_last:
+                k = by_last[j]
+                np.logaddexp.at(forward[j], word[k], forward[first[k], word[k]] + self.scores[piece[k]])
         total = forward[size, np.arange(len(words))]
         if not expect:
             return total, None
-        backward = np.full((width + LONGEST_PIECE + 1, len(words)), -np.inf)
+        backward = np.full((width + SHORT + 1, len(words)), -np.inf)
         backward[size, np.arange(len(words))] = 0
         counts = np.zeros(len(self.scores))
         for j in range(width - 1, -1, -1):
             n = active[j + 1]
-            paths = np.stack([backward[j + k, :n] + score[k, start[:n] + j] for k in range(1, LONGEST_PIECE + 1)])
+            paths = np.stack([backward[j + k, :n] + score[k, start[:n] + j] for k in range(1, SHORT + 1)])
             backward[j, :n] = self._sum(paths)
             share = np.exp(forward[j, :n] + paths - total[:n])
             counts += np.bincount(arcs[1:, start[:n] + j].ravel(), share.ravel(), len(counts))
+            if j in by_first:
+                k = by_first[j]
+                path = backward[last[k], word[k]] + self.scores[piece[k]]
+                np.logaddexp.at(backward[j], word[k], path)
+                np.add.at(counts, piece[k], np.exp(forward[j, word[k]] + path - total[word[k]]))
         return total, counts[:-1]
 
     def batches(self, words: list[bytes], expect: bool = False):
@@ -131,8 +160,8 @@ def vocabulary_pieces(path: str) -> list[bytes]:
     """The lower-cased pieces of a byte-level vocabulary file, commonest first, with every byte and the word end."""
     with open(path, "rb") as f:
         tokens = [base64.b64decode(line.split()[0]).lower().strip() for line in f]
-    short = [t for t in tokens if 0 < len(t) <= LONGEST_PIECE and len(t.split()) == 1]
-    return list(dict.fromkeys([b" ", *short, *(bytes([b]) for b in range(256))]))
+    inside = [t for t in tokens if len(t.split()) == 1]  # no word holds white space
+    return list(dict.fromkeys([b" ", *inside, *(bytes([b]) for b in range(256))]))
 
 
 def _count(batches):
@@ -209,8 +238,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str = "lang", vocabul
     n_all, n_words, *rest = [x or 0 for x in stats]
     sizes, texts_of = np.array(rest[:n_kinds], float), np.array(rest[n_kinds:], float)
     pieces = vocabulary_pieces(vocabulary)
-    sampled = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) <= int(1_000_000 * SAMPLE_WORDS / max(n_words, 1))
-    scores = _piece_scores(counted.filter((F.col("n") > 0) & (F.length("word") > 0) & sampled), pieces)
+    scores = _piece_scores(counted.filter((F.col("n") > 0) & (F.length("word") > 0)), pieces)
 
     def weigh(batches):
         lattice = Lattice(pieces, scores)

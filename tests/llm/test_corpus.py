@@ -176,6 +176,32 @@ def test_lattice_sums_all_segmentations():
     assert np.exp(total[0]) == pytest.approx(0.2 * (0.3 * 0.2 * 0.3 + 0.2 * 0.3 + 0.3 * 0.1))
 
 
+def test_lattice_sums_long_pieces_and_counts_them():
+    pieces = [b" ", b"a", b"b", b"ab" * 8, b"ab" * 7]
+    p = np.array([0.2, 0.3, 0.2, 0.2, 0.1])
+    total, counts = likelihood.Lattice(pieces, np.log(p)).run([b"ab" * 8, b"ab"], True)
+    pair = 0.3 * 0.2
+    paths = np.array([0.2, 2 * 0.1 * pair, pair ** 8])
+    assert np.exp(total) == pytest.approx([0.2 * paths.sum(), 0.2 * pair])
+    share = paths / paths.sum()
+    assert counts == pytest.approx([2, share[1] + 8 * share[2] + 1, share[1] + 8 * share[2] + 1, share[0], share[1]])
+    assert b"international" in likelihood.vocabulary_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def test_pieces_are_fitted_to_every_distinct_word(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(words, pieces):
+        raise Seen(words.count())
+
+    monkeypatch.setattr(likelihood, "_piece_scores", fit)
+    docs = spark.range(250_000).select(F.concat(F.lit("w"), "id").alias("text"), F.col("id").alias("doc_id"), F.lit("en").alias("lang"))
+    with pytest.raises(Seen) as seen:
+        likelihood.score_texts(docs, F.lit(True))
+    assert seen.value.args == (250_000,)
+
+
 def test_machine_learns_what_two_terms_mean_together(spark):
     rng = random.Random(3)
     rows = []
