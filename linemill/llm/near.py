@@ -347,9 +347,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id. Documents without words all stay."""
-    others = near_duplicates(docs, id_col, text_col).filter(F.col("component_id") != F.col(id_col)).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group: that with the smallest id, null ids last, and the first of several such rows.
+
+    Rows are told apart by a key of their own, so ids may repeat or be null. Documents without words all stay.
+    """
+    rows = stored(docs.withColumn("_near_row", F.monotonically_increasing_id()), "near-rows")
+    found = near_duplicates(rows, "_near_row", text_col).join(rows.select("_near_row", F.col(id_col).alias("id")), "_near_row")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "_near_row"))["_near_row"]
+    kept = found.groupBy("component_id").agg(first.alias("_near_row")).select("_near_row")
+    return rows.join(kept, "_near_row", "left_semi").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -220,3 +220,10 @@ def test_rows_that_share_an_id_are_compared_by_their_own_texts(spark):
     docs = spark.createDataFrame([(1, BASE), (1, other), (2, EDITED), (3, other + " end")], "doc_id long, text string")
     got = {(r["doc_id"], r["n_shingles"]): r["component_id"] for r in near.near_duplicates(docs).collect()}
     assert set(got.values()) == {1} and len(got) == 4
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    other, third = prose(9, 200), prose(10, 200)
+    rows = [(1, BASE), (1, BASE), (2, EDITED), (2, other), (None, third), (None, third), (None, BASE), (3, None), (3, None)]
+    kept = near.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, BASE), (2, other), (None, third), (3, None), (3, None)])
