@@ -1,19 +1,22 @@
 """Licences of files: their own notices, else those of the nearest directory above.
 
-Sentences that speak of licensing are compared with known notices by the
-cosine of their TF-IDF vectors. A file that is mostly a notice speaks for its
+Sentences that speak of licensing are compared with short notices, and comment
+blocks, paragraphs and whole files with standard headers and full licence texts,
+all by the cosine of their TF-IDF vectors. An SPDX tag names its licence. A file that is mostly a notice speaks for its
 directory: files below it without a notice of their own inherit the licence of
 the nearest one, found by joining directories with their ancestors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.common import stored
 
-#: Notices by SPDX identifier.
+#: Short notices by SPDX identifier.
 NOTICES = {
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -29,42 +32,102 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+_GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+    "as published by the Free Software Foundation{which}",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.",
+    "You should have received a copy of the GNU {name} along with this program",
+)
+_GNU_NAMES = {
+    "AGPL-3.0": ("Affero General Public License", "3"), "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"), "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+_GNU_WHICH = ("; either version {n} of the License, or (at your option) any later version.", "; version {n} of the License.", ", version {n}.")
+_GNU_ENDS = (". If not, see <https://www.gnu.org/licenses/>.",
+             "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.")
+#: Standard headers of source files by SPDX identifier; those of the GNU licences follow from their names.
+HEADERS = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+     'applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT '
+     "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+     "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to '
+     "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom "
+     "the Software is furnished to do so, subject to the following conditions:"),
+)
+#: Full licence texts, in files named by SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"
 #: Least cosine of a notice.
 LEAST = 0.6
-_MARK = r"(?i)licen[cs]|public domain|copyright"
+_MARK = r"(?i)licen[cs]|public domain|copyright|redistribut|permission is hereby"
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
+#: In longer texts a version is one term, which section numbers don't resemble.
+_LONG_TERM = r"\bv(?:ersion|\.)?\s*[0-9]+(?:\.[0-9]+)*|" + _TERM
+_TAG = r"SPDX-License-Identifier:[\s(]*([A-Za-z0-9.-]+?)(?:-only|-or-later|\+)?(?![A-Za-z0-9.+-])"
+_COMMENT = r"/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?m:^[ \t]*(?:#|//|--|;|%).*\n?)++"
+#: Lines without letters and digits part paragraphs.
+_BREAK = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+
+
+def _terms(text: Column, pattern: str = _TERM) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(0))
+
+
+def long_templates() -> list[tuple[str, str]]:
+    """(licence, text) of all standard headers, whole and up to the version, and full texts."""
+    out = [*HEADERS, *((p.stem, p.read_text("utf-8")) for p in sorted(TEXTS.glob("*.txt")))]
+    for licence, (name, n) in _GNU_NAMES.items():
+        for which in _GNU_WHICH:
+            first, *rest = (t.format(name=name, which=which.format(n=n)) for t in _GNU)
+            out += [(licence, first), *((licence, " ".join([first, *rest]) + end) for end in _GNU_ENDS)]
+    return out
+
+
+def _weights(spark: SparkSession, templates: list[tuple[str, str]], pattern: str) -> tuple[DataFrame, Column]:
+    """(term, idf, in): the term's weight in the unit TF-IDF vector of each template, and the idf of other terms."""
+    texts = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string")
+    unseen = F.log(F.lit(1.0 + len({licence for licence, _ in templates})))
+    tf = texts.select("template", "licence", F.explode(_terms(F.col("notice"), pattern)).alias("term")).groupBy("template", "licence", "term").count()
+    df = tf.groupBy("term").agg((unseen - F.log(F.count_distinct("licence"))).alias("idf"))
+    w = tf.join(df, "term").withColumn("w", F.col("count") * F.col("idf"))
+    weight = F.col("w") / F.sqrt(F.sum(F.col("w") ** 2).over(Window.partitionBy("template")))
+    return w.withColumn("weight", weight).groupBy("term", "idf").agg(F.collect_list(F.struct("template", "licence", "weight")).alias("in")), unseen
 
 
-def _terms(text):
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
-
-
-def _weights(spark: SparkSession) -> DataFrame:
-    """(licence, term, weight, idf): unit TF-IDF vectors of the notices; one row for each of their terms."""
-    notices = spark.createDataFrame(list(NOTICES.items()), "licence string, notice string")
-    tf = notices.select("licence", F.explode(_terms(F.col("notice"))).alias("term")).groupBy("licence", "term").count()
-    df = tf.groupBy("term").agg(F.log(F.lit(1.0 + len(NOTICES)) / F.count("*")).alias("idf"))
-    w = tf.join(df, "term").withColumn("w", F.col("count") * F.col("idf"))
-    return w.select("licence", "term", "idf", (F.col("w") / F.sqrt(F.sum(F.col("w") ** 2).over(Window.partitionBy("licence")))).alias("weight"))
-
-
-def _own(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """The best notice of each row: (row, licence, score, share of the file's words)."""
-    sentence = F.explode(F.filter(F.split("text", r"\n|(?<=[.;!?])\s+"), lambda s: s.rlike(_MARK)))
-    said = stored(files.filter(F.col("text").rlike(_MARK)).select(
-        "row", F.size(_terms(F.col("text"))).alias("n_terms"), sentence.alias("said")), "notices")
-    said = said.select("row", "n_terms", F.xxhash64("said").alias("key"), F.explode(_terms(F.col("said"))).alias("term"))
-    tf = said.groupBy("row", "n_terms", "key", "term").agg(F.count("*").alias("tf"))
-    weights = _weights(spark)
-    by_term = weights.groupBy("term", "idf").agg(F.collect_list(F.struct("licence", "weight")).alias("in"))
-    unseen = F.log(F.lit(1.0 + len(NOTICES)))
-    # The notices are a fixed list of a few lines.
+def _scored(said: DataFrame, templates: list[tuple[str, str]], pattern: str) -> DataFrame:
+    """(row, licence, score, share of the file's words) of each text ``said`` and each template it resembles."""
+    by_term, unseen = _weights(said.sparkSession, templates, pattern)
+    terms = said.select("row", "n_terms", F.xxhash64("said").alias("key"), F.explode(_terms(F.col("said"), pattern)).alias("term"))
+    tf = terms.groupBy("row", "n_terms", "key", "term").agg(F.count("*").alias("tf"))
+    # The templates are a fixed list.
     tf = tf.join(F.broadcast(by_term), "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", unseen))
-    named = F.explode(F.coalesce("in", F.array(F.struct(F.lit("").alias("licence"), F.lit(0.0).alias("weight")))))
     size = tf.groupBy("row", "n_terms", "key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("size"), F.sum("tf").alias("n"))
-    dot = tf.select("row", "key", "w", named.alias("of")).groupBy("row", "key", "of.licence").agg(F.sum(F.col("w") * F.col("of.weight")).alias("dot"))
-    scored = dot.filter("licence != ''").join(size, ["row", "key"]).withColumn("score", F.col("dot") / F.col("size"))
-    best = F.min_by(F.struct("licence", "score", (F.col("n") / F.col("n_terms")).alias("share")), F.struct(-F.round("score", 9), "licence"))
+    dots = tf.select("row", "key", "w", F.explode("in").alias("of")).groupBy("row", "key", "of.template", "of.licence").agg(
+        F.sum(F.col("w") * F.col("of.weight")).alias("dot")).join(size, ["row", "key"])
+    return dots.select("row", "licence", (F.col("dot") / F.col("size")).alias("score"), F.least(F.lit(1.0), F.col("n") / F.col("n_terms")).alias("share"))
+
+
+def _own(files: DataFrame) -> DataFrame:
+    """The best notice of each row: (row, licence, score, share of the file's words).
+
+    A notice that makes up half of the file comes before those that it quotes.
+    """
+    text = F.col("text")
+    marked = files.filter(text.rlike(_MARK)).withColumn("n_terms", F.size(_terms(text)))
+    having = lambda parts: F.filter(parts, lambda s: s.rlike(_MARK))
+    sentences = marked.select("row", "n_terms", F.explode(having(F.split("text", r"\n|(?<=[.;!?])\s+"))).alias("said"))
+    longer = F.array_distinct(F.concat(F.array(text), having(F.regexp_extract_all(text, F.lit(_COMMENT), F.lit(0))), having(F.split(text, _BREAK))))
+    tag = F.regexp_extract("text", _TAG, 1)
+    tagged = marked.filter(tag != "").select("row", tag.alias("licence"), F.lit(1.0).alias("score"), (F.lit(5.0) / F.col("n_terms")).alias("share"))
+    scored = _scored(sentences, list(NOTICES.items()), _TERM).unionByName(
+        _scored(marked.select("row", "n_terms", F.explode(longer).alias("said")), long_templates(), _LONG_TERM)).unionByName(tagged)
+    best = F.min_by(F.struct("licence", "score", "share"), F.struct(F.col("share") < 0.5, -F.round("score", 9), "licence"))
     return scored.filter(F.col("score") >= LEAST).groupBy("row").agg(best.alias("b")).select("row", "b.*")
 
 
@@ -76,10 +139,9 @@ def scan_licences(files: DataFrame, path_col: str = "path", id_col: str = "doc_i
     or licensed directory above have nulls, as have null texts; a null path
     inherits nothing. Repeated rows give repeated results.
     """
-    spark = files.sparkSession
     rows = stored(files.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                                F.col(text_col).alias("text"), F.regexp_extract(path_col, "^(.*)/", 1).alias("folder")), "files")
-    own = stored(_own(spark, rows), "licences")
+    own = stored(_own(rows), "licences")
     found = rows.select("row", "id", "folder").join(own, "row", "left")
     speaks = found.filter("share >= 0.5").groupBy("folder").agg(
         F.min_by("licence", F.struct(-F.round("score", 9), "licence")).alias("given"))

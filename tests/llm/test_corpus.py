@@ -169,6 +169,27 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", "a/b"), 3: ("Apache-2.0", "a/b"), 4: ("Apache-2.0", None), 5: (None, None), 6: (None, None)}
 
 
+def test_licence_texts_and_headers_are_found(spark):
+    texts = {p.stem: p.read_text() for p in licences.TEXTS.glob("*.txt")}
+    code = "\n\nint main() {\n  return count(words, 7);\n}\n" * 20
+    gpl = """ * Copyright (C) 2020 A. Writer
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version %s of the License, or
+ * (at your option) any later version.
+"""
+    bsd = "".join(f"# {line}\n" for line in texts["BSD-3-Clause"].splitlines())
+    mit = texts["MIT"].replace("<year> <copyright holders>", "2021 A. Writer")
+    cases = [*((name, f"{name}/LICENSE", text) for name, text in texts.items()), ("MIT", "own/LICENSE", mit), ("MIT", "own/src/a.c", "int x;"),
+             ("GPL-2.0", "x/a.c", f"/*\n{gpl % 2} */{code}"), ("GPL-3.0", "x/b.c", f"/*\n{gpl % 3} */{code}"), ("BSD-3-Clause", "x/c.py", bsd + code),
+             ("MIT", "x/d.c", "// SPDX-License-Identifier: MIT" + code), ("GPL-2.0", "x/e.c", "// SPDX-License-Identifier: GPL-2.0-or-later" + code),
+             (None, "y/f.c", "// Copyright 2020 A. Writer" + code)]
+    docs = spark.createDataFrame([(i, path, text) for i, (_, path, text) in enumerate(cases)], "doc_id long, path string, text string")
+    got = {r["doc_id"]: r["licence"] for r in licences.scan_licences(docs).collect()}
+    assert [(got[i], c[1]) for i, c in enumerate(cases)] == [(c[0], c[1]) for c in cases]
+
+
 def test_lattice_sums_all_segmentations():
     pieces = [b" ", b"a", b"b", b"ab", b"ba"]
     p = np.array([0.2, 0.3, 0.2, 0.2, 0.1])
