@@ -145,3 +145,25 @@ def packed(bucket: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, list[
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+#: Bits of the hashed sets below: 8 MB, whatever the number of keys.
+_SET_BITS = 26
+
+
+def hashed_set(keys: DataFrame, key: str) -> np.ndarray:
+    """A bit for each key (64-bit hashes), gathered on Spark; a set of fixed size that tasks can filter by.
+
+    Other keys may share a bit and pass, the more the fuller the set is, but no key of the table is ever missed.
+    """
+    slot = keys.select(F.shiftrightunsigned(key, 64 - _SET_BITS).alias("slot"))
+    bits = slot.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow()
+    out = np.zeros(1 << _SET_BITS - 6, np.int64)
+    out[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return out.view(_U)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit in a :func:`hashed_set`."""
+    slot = keys >> _U(64 - _SET_BITS)
+    return (bits[slot >> _U(6)] >> (slot & _U(63)) & _U(1)).astype(bool)
