@@ -8,6 +8,8 @@ returns the query's result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ from linemill.functions.plan import stored
 from linemill.operators import friends, linkrank, monthly, terms, words
 from linemill.sources import adjacency, posts, readings
 from linemill.session import new_run_dir
-from linemill.sources.lines import read_line_table
+from linemill.sources.lines import key_value, read_line_table
+
+
+log = logging.getLogger(__name__)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +40,12 @@ def explode_words(spark, folder):
     return words.explode_words(table(spark, folder, "text_lines"))
 
 
+def collocations(spark, folder, min_count: int = 5):
+    from linemill.operators.collocations import collocations
+
+    return collocations(table(spark, folder, "text_lines"), min_count)
+
+
 def word_count(spark, folder):
     return words.word_count(table(spark, folder, "text_lines"))
 
@@ -69,6 +80,12 @@ def reading_validation_report(spark, folder):
     return readings.reading_validation_report(table(spark, folder, "reading_lines"))
 
 
+def heat_waves(spark, folder, threshold: float = 30.0, min_days: int = 3):
+    from linemill.operators.heat import heat_waves
+
+    return heat_waves(readings.ingest_readings(table(spark, folder, "reading_lines")), threshold, min_days)
+
+
 # ---- posts ------------------------------------------------------------------
 
 def ingest_posts(spark, folder):
@@ -87,8 +104,21 @@ def filter_by_source_file(spark, folder):
     return posts.filter_by_source_file(posts.ingest_posts(table(spark, folder, "post_lines")))
 
 
+def trending_topics(spark, folder):
+    from linemill.operators.topics import trending_topics
+
+    return trending_topics(_posts(spark, folder))
+
+
 # ---- adjacency --------------------------------------------------------------
 
+def scan_key_value(spark, folder):
+    """Key and value of every line of the three keyed tables, with the name of its table."""
+    parts = [key_value(table(spark, folder, t)).select(F.lit(t).alias("source"), "line_id", "key", "value")
+             for t in ("reading_lines", "friend_lines", "link_lines")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def ingest_friend_lists(spark, folder):
     return adjacency.ingest_friend_lists(table(spark, folder, "friend_lines"))
 
@@ -160,6 +190,14 @@ def recommendation_top_n(spark, folder, n: int = 10):
     return friends.top_candidates(friends.recommend(_friend_edges(spark, folder)), n)
 
 
+def friend_recommendation_backtest(spark, folder):
+    """Places of the hidden friends; the share found among the first ten candidates goes to the log."""
+    tested = stored(friends.backtest(_friend_edges(spark, folder)), "backtest")
+    users, hits, share = friends.hit_rate(tested).first()
+    log.info("%d of %d hidden friends (%.1f %%) are among the first ten candidates", hits, users, 100 * (share or 0))
+    return tested
+
+
 def mutual_friend_names(spark, folder):
     return friends.mutual_friend_names(_friend_edges(spark, folder))
 
@@ -222,6 +260,12 @@ def rank_by_host(spark, folder):
     return linkrank.rank_by_host(linkrank.pagerank(spark, _links(spark, folder)).ranks)
 
 
+def click_depth(spark, folder, start=None):
+    from linemill.operators import clicks
+
+    return clicks.click_depth(spark, _links(spark, folder), start or clicks.HOME)
+
+
 def co_cited_pages(spark, folder):
     pairs = friends.neighbor_pairs(_target_sets(spark, folder))
     return friends.mutual_counts(pairs).withColumnRenamed("mutual", "n").filter(F.col("n") >= 2)
@@ -285,6 +329,12 @@ def tfidf_vectors(spark, folder):
     return terms.tfidf_vectors(_scores(spark, folder))
 
 
+def post_clusters(spark, folder, k: int = 20):
+    from linemill.operators.clusters import post_clusters
+
+    return post_clusters(_scores(spark, folder), k)
+
+
 def tfidf_top_terms(spark, folder):
     return terms.tfidf_top_terms(_scores(spark, folder))
 
@@ -338,6 +388,22 @@ def tfidf_job(spark, folder):
     return jobs.tfidf_job(spark, f"{folder}/post_lines.parquet", f"{folder}/seg_words.parquet", out)
 
 
+def tfidf_score_new_posts(spark, folder, cutoff: str = "posts/dt=2024-07-01"):
+    """Posts from ``cutoff`` on, by file name, weighed with the statistics of the earlier ones.
+
+    Three programs that share nothing but stored files: count terms, count posts
+    per term, score.
+    """
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "tfidf_new_posts")
+    lines = table(spark, folder, "post_lines")
+    jobs.count_terms(lines.filter(F.col("file_name") < cutoff), dictionary(spark, folder), f"{out}/corpus")
+    jobs.count_terms(lines.filter(F.col("file_name") >= cutoff), dictionary(spark, folder), f"{out}/new")
+    jobs.document_frequency_stage(spark, f"{out}/corpus")
+    return jobs.score_new_posts_stage(spark, f"{out}/corpus", f"{out}/new")
+
+
 # ---- incremental merges -----------------------------------------------------
 
 def word_count_merge(spark, folder, groups: int = 4):

@@ -92,6 +92,11 @@ def _parts(links: Column, links_per_part: int) -> Column:
     return F.ceil(links / links_per_part).cast("int")
 
 
+def link_parts(links: Column, links_per_part: int) -> Column:
+    """Numbers of all parts that the links of a page are split into."""
+    return F.sequence(F.lit(0), _parts(links, links_per_part) - 1)
+
+
 def initial_state(graph: LinkGraph, start: float | None = 1.0) -> DataFrame:
     """``node, d, rank`` with every rank at ``start`` (``None`` means 1/N)."""
     r0 = 1.0 / graph.n if start is None else float(start)
@@ -100,7 +105,7 @@ def initial_state(graph: LinkGraph, start: float | None = 1.0) -> DataFrame:
 
 def rank_step(graph: LinkGraph, state: DataFrame, damping: float = DAMPING, teleport: float = TELEPORT) -> DataFrame:
     """One update: ``node, d, old_rank, rank``."""
-    parts = F.sequence(F.lit(0), _parts(F.col("d"), graph.links_per_part) - 1)
+    parts = link_parts(F.col("d"), graph.links_per_part)
     shares = state.filter(F.col("d") > 0).select(
         F.col("node").alias("src"), F.explode(parts).alias("part"), (F.col("rank") / F.col("d")).alias("share")
     )

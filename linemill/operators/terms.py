@@ -148,6 +148,18 @@ def tfidf_vectors(scores: DataFrame) -> DataFrame:
     return scores.groupBy("doc_id").agg(F.map_from_entries(entries).alias("vector"))
 
 
+def vectors_of_known_terms(tf: DataFrame, df: DataFrame, n_docs: DataFrame) -> DataFrame:
+    """``doc_id, vector, unknown_terms``: posts weighed by the statistics of another corpus.
+
+    Terms without a document frequency there get no weight and are counted.
+    """
+    weighed = tf.join(df, "term", "left").withColumn("n_docs", n_docs.select("n_docs").scalar())
+    score = F.col("tf") * F.ln(F.expr("n_docs div df"))
+    known = F.when(F.col("df").isNotNull(), F.struct("term", score.alias("score")))
+    return weighed.groupBy("doc_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(known))).alias("vector"), F.count_if(F.col("df").isNull()).alias("unknown_terms"))
+
+
 def score_text(x):
     """English-form number: thousands commas, at most five decimals, half-even."""
     return F.call_function("format_number", x, F.lit("#,##0.#####"))
@@ -247,3 +259,12 @@ SEGMENT_DICTIONARY_SQL = _terms_sql() + r"""
 )
 SELECT run, regexp_extract_all(run, pat.p) AS terms FROM runs, pat
 """
+TFIDF_NEW_POSTS_SQL = _terms_sql() + """
+, dated AS (SELECT t.doc_id, t.term, p.file_name < 'posts/dt=2024-07-01' AS old FROM terms t JOIN posts p USING (line_id))
+, known AS (SELECT term, count(DISTINCT doc_id) AS df FROM dated WHERE old GROUP BY term)
+, total AS (SELECT count(*) AS n FROM posts WHERE file_name < 'posts/dt=2024-07-01')
+, fresh AS (SELECT doc_id, term, count(*) AS tf FROM dated WHERE NOT old GROUP BY ALL)
+SELECT doc_id, map_from_entries(coalesce(list((term, tf * ln(n // df))) FILTER (df IS NOT NULL), [])) AS vector,
+       count(*) FILTER (df IS NULL) AS unknown_terms
+FROM fresh LEFT JOIN known USING (term), total GROUP BY doc_id
+"""

@@ -186,10 +186,14 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
 def count_terms_stage(spark: SparkSession, input_path: str, dictionary_path: str, output_path: str,
                       fmt: str = "table") -> None:
     """Term counts and the corpus total as separate ``kind`` parts of ``counts``; rejected lines in ``quarantine``."""
-    parsed = posts.parse_posts(read_lines(spark, input_path, fmt)).persist()
+    count_terms(read_lines(spark, input_path, fmt), spark.read.schema("word string").parquet(dictionary_path), output_path)
+
+
+def count_terms(lines: DataFrame, dictionary: DataFrame, output_path: str) -> None:
+    """The work of :func:`count_terms_stage` for lines at hand."""
+    parsed = posts.parse_posts(lines).persist()
     _quarantine(parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason"), f"{output_path}/quarantine")
     accepted = parsed.filter(F.col("reason").isNull()).select("line_id", "file_name", "doc_id", "text")
-    dictionary = spark.read.schema("word string").parquet(dictionary_path)
     tf = terms.term_frequency(terms.tokenize_terms(accepted, dictionary))
     total = terms.corpus_size(accepted)
     counts = tf.select(F.lit("tf").alias("kind"), tsv_line("doc_id", "term", F.col("tf").cast("string")).alias("value"))
@@ -214,16 +218,32 @@ def document_frequency_stage(spark: SparkSession, output_path: str) -> None:
     lines.write.mode("errorifexists").text(f"{output_path}/df")
 
 
+def _stored_df(spark: SparkSession, output_path: str) -> DataFrame:
+    g = F.split("value", "\t")
+    return read_text(spark, f"{output_path}/df").select(F.get(g, 0).alias("term"), F.get(g, 1).cast("long").alias("df"))
+
+
 def scores_stage(spark: SparkSession, output_path: str) -> DataFrame:
     """One ``doc_id<TAB>term:score<TAB>...`` line per post in ``scores``, replaced on a rerun."""
     tf, n_docs = _stored_counts(spark, output_path)
-    g = F.split("value", "\t")
-    df = read_text(spark, f"{output_path}/df").select(F.get(g, 0).alias("term"), F.get(g, 1).cast("long").alias("df"))
-    vectors = terms.vector_text(terms.tfidf_scores(tf, df, n_docs))
+    vectors = terms.vector_text(terms.tfidf_scores(tf, _stored_df(spark, output_path), n_docs))
     vectors.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{output_path}/scores")
     return vectors
 
 
+def score_new_posts_stage(spark: SparkSession, corpus_path: str, new_path: str) -> DataFrame:
+    """Weigh the terms counted in ``new_path`` by the total and document frequencies stored in ``corpus_path``.
+
+    Writes ``scores`` in ``new_path``, replaced on a rerun: ``doc_id``, its
+    ``vector`` and how many of its terms the corpus lacks. The corpus stays as it is.
+    """
+    tf, _ = _stored_counts(spark, new_path)
+    _, n_docs = _stored_counts(spark, corpus_path)
+    vectors = terms.vectors_of_known_terms(tf, _stored_df(spark, corpus_path), n_docs)
+    vectors.write.mode("overwrite").parquet(f"{new_path}/scores")
+    return spark.read.parquet(f"{new_path}/scores")
+
+
 def tfidf_job(spark: SparkSession, input_path: str, dictionary_path: str, output_path: str,
               fmt: str = "table") -> DataFrame:
     """All three stages in turn. With document frequencies stored already it is refused before anything is written."""

@@ -52,9 +52,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "table") -> DataFrame:
 
 
 def key_value(lines: DataFrame) -> DataFrame:
-    """Cut each line at its first tab into ``key`` and ``value`` (empty when no tab)."""
+    """``line_id, key, value``: each line cut at its first tab.
+
+    Without a tab the whole line is the key and the value is empty. Further tabs
+    stay in the value. Null lines give no row.
+    """
     parts = F.split(F.col("line"), "\t", 2)
-    return lines.select(
+    return lines.filter(F.col("line").isNotNull()).select(
         "line_id",
         F.get(parts, 0).alias("key"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("value"),
@@ -71,3 +75,14 @@ def head_and_entries(lines: DataFrame) -> DataFrame:
         F.get(fields, 0).alias("head"),
         F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("entries"),
     )
+
+
+# Expected-result SQL (DuckDB) over the three keyed line tables.
+KEY_VALUE_SQL = """
+SELECT source, line_id, split_part(line, chr(9), 1) AS key,
+       CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS value
+FROM (SELECT 'reading_lines' AS source, line_id, line FROM reading_lines
+      UNION ALL SELECT 'friend_lines', line_id, line FROM friend_lines
+      UNION ALL SELECT 'link_lines', line_id, line FROM link_lines)
+WHERE line IS NOT NULL
+"""
