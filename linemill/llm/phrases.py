@@ -4,9 +4,8 @@ Phrases of up to five words are counted per language. Only phrases whose parts
 are all frequent can be frequent themselves, so few need an exact count:
 
 1. words are counted;
-2. each task adds up the neighbouring pairs of frequent words it meets, and what
-   reaches the minimum in all becomes a candidate; then, in one more reading,
-   the longer chains of such pairs;
+2. length by length, each task adds up the phrases it meets whose shorter parts
+   are frequent, and what reaches the minimum in all becomes a candidate;
 3. the candidates go to every task as double-array tries, in blocks of bounded
    size. All text positions step through a trie at once, word by word, and each
    task counts how often every accepting state is reached. The tasks' counts are
@@ -20,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from linemill.llm.common import byte_texts, hashed_set, may_hold, mix, powers, p
 BREAKS = b".,;:!?\n\v\f\r"
 #: Candidates in one broadcast trie (about 30 MB).
 BLOCK = 500_000
+#: Phrases whose counts travel in one row.
+SLICE = 4096
 #: Words, or hashed phrases, that a task adds up before it passes them on.
 HELD = 2_000_000
 _U = np.uint64
@@ -100,39 +102,33 @@ def _summed(parts: list) -> list:
     return [(keys[first], words[order[first]], np.add.reduceat(counts, first))] if len(keys) else []
 
 
-def _propose(shortest: int, longest: int, frequent):
-    """Count the phrases of these lengths whose neighbouring words are all frequent, as words or as pairs."""
+def _extended(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of phrases with one more word each."""
+    return mix(key * _FACTOR + word)
+
+
+def _propose(size: int, frequent):
+    """Count the phrases of ``size`` words whose first and last ``size - 1`` words are frequent phrases."""
     def scan(batches):
-        held, size, bits = [], 0, frequent.value
+        held, pending, bits = [], 0, frequent.value
         for h, follows in _hashed_texts(batches):
-            if len(h) < 2:
+            if len(h) < size:
                 continue
-            key = mix(h[:-1] * _FACTOR + h[1:])
-            if longest == 2:
-                known = may_hold(bits, h)
-                linked = follows[:-1] & known[:-1] & known[1:]
-            else:
-                linked = follows[:-1] & may_hold(bits, key)
-            at = np.flatnonzero(linked)
-            key = key[at]
-            for m in range(2, longest + 1):
-                if m > 2:
-                    more = at + m - 2 < len(linked)
-                    more[more] = linked[at[more] + m - 2]
-                    at = at[more]
-                    key = mix(key[more] * _FACTOR + h[at + m - 1])
-                if m >= shortest:
-                    unique, first, counts = np.unique(key, return_index=True, return_counts=True)
-                    words = np.zeros((len(unique), longest), _U)
-                    words[:, :m] = h[at[first][:, None] + np.arange(m)]
-                    held.append((unique, words, counts))
-                    size += len(unique)
-            if size > HELD:
+            key, whole = h, follows[:len(h) - size + 1].copy()
+            for m in range(2, size):
+                key = _extended(key[:-1], h[m - 1:])
+                whole &= follows[m - 1:len(h) - size + m]
+            known = may_hold(bits, key)
+            at = np.flatnonzero(whole & known[:-1] & known[1:])
+            unique, first, counts = np.unique(_extended(key[at], h[at + size - 1]), return_index=True, return_counts=True)
+            held.append((unique, h[at[first][:, None] + np.arange(size)], counts))
+            pending += len(unique)
+            if pending > HELD:
                 held = _summed(held)
-                size = sum(len(x[0]) for x in held)
-                if size > HELD // 2:
+                pending = len(held[0][0])
+                if pending > HELD // 2:
                     yield _phrase_rows(*held[0][1:])
-                    held, size = [], 0
+                    held, pending = [], 0
         for _, words, counts in _summed(held) if held else []:
             yield _phrase_rows(words, counts)
     return scan
@@ -213,16 +209,31 @@ class Trie:
 
 
 def _count(block, longest: int):
+    """A task's counts of all phrases of a trie, in slices."""
     def scan(batches):
-        trie, phrases = block.value
+        trie, _ = block.value
         reached = np.zeros(len(trie.base), np.int64)
         for h, follows in _hashed_texts(batches):
             reached += trie.count(h, follows, longest)
         counts = reached[trie.accepting]
-        yield _phrase_rows(phrases[counts > 0], counts[counts > 0])
+        parts = {i: part.tobytes() for i in range(-(-len(counts) // SLICE)) if (part := counts[i * SLICE:(i + 1) * SLICE]).any()}
+        yield pa.RecordBatch.from_arrays([pa.array([*parts], pa.int32()), pa.array([*parts.values()], pa.binary())], ["slice", "counts"])
     return scan
 
 
+def _add_up(block):
+    """The sums of all tasks' counts: a row for each phrase that occurs."""
+    def add(batches):
+        _, phrases = block.value
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                total[i] = np.frombuffer(counts, np.int64) + total.get(i, 0)
+        for i, counts in total.items():
+            yield _phrase_rows(phrases[i * SLICE:(i + 1) * SLICE][counts > 0], counts[counts > 0])
+    return add
+
+
 def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_col: str = "lang", text_col: str = "text",
                   block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Words and frequent phrases of each language with their numbers of occurrences.
@@ -242,21 +253,20 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_
             h = [_words(data, bounds, batch.column(0).to_pylist()[first:first + len(bounds) - 1])[0] for first, data, bounds in text_chunks(batch.column(1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([*h, np.zeros(0, _U)]).view(np.int64))], ["lang", "word", "n", "key"])
 
-    def paired(batches):
+    def joined(batches):
         for batch in batches:
-            first, second = (batch.column(i).to_numpy().view(_U) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(mix(first * _FACTOR + second).view(np.int64))], ["key"])
-
-    def proposed(shortest, size, keys):
-        scan = _propose(shortest, size, spark.sparkContext.broadcast(hashed_set(keys, "key")))
-        rows = texts.mapInArrow(scan, ", ".join(f"{w} long" for w in [*columns[:size], "n"]))
-        return stored(rows.groupBy(*columns[:size]).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"phrases-{size}")
+            first, *others = (c.to_numpy().view(_U) for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(reduce(_extended, others, first).view(np.int64))], ["key"])
 
     known = stored(words.filter(F.col("n") >= min_count).mapInArrow(hashed, "lang string, word string, n long, key long"), "frequent-words")
-    candidates = pairs = proposed(2, 2, known)
-    if longest > 2:
-        candidates = pairs.select("w1", "w2", *[F.lit(0).cast("long").alias(w) for w in columns[2:]], "n").unionByName(
-            proposed(3, longest, pairs.select("w1", "w2").mapInArrow(paired, "key long")))
+    frequent, candidates = known.select(F.col("key").alias("w1")), None
+    for size in range(2, longest + 1):
+        keys = hashed_set(frequent.mapInArrow(joined, "key long"), "key")
+        own = columns[:size]
+        rows = texts.mapInArrow(_propose(size, spark.sparkContext.broadcast(keys)), ", ".join(f"{w} long" for w in [*own, "n"]))
+        frequent = stored(rows.groupBy(*own).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"phrases-{size}").select(*own)
+        padded = frequent.select(*own, *[F.lit(0).cast("long").alias(w) for w in columns[size:]])
+        candidates = candidates.unionByName(padded) if candidates else padded
     blocks = -(-candidates.count() // block)
     schema = ", ".join(f"{w} long" for w in [*columns, "n"])
     counted = spark.createDataFrame([], schema)
@@ -265,9 +275,10 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_
         phrases = np.column_stack([c.to_numpy() for c in own.columns]).view(_U)
         if len(phrases):
             trie = spark.sparkContext.broadcast((Trie(phrases), phrases))
-            counted = counted.unionByName(texts.mapInArrow(_count(trie, longest), schema))
+            parts = texts.mapInArrow(_count(trie, longest), "slice int, counts binary")
+            counted = counted.unionByName(parts.repartition("slice").mapInArrow(_add_up(trie), schema))
     keys = F.filter(F.array(*columns), lambda w: w != 0)
-    counted = stored(counted.groupBy(*columns).agg(F.sum("n").alias("n")).select(keys.alias("keys"), "n"), "phrase-counts")
+    counted = stored(counted.select(keys.alias("keys"), "n"), "phrase-counts")
     spelled = counted.select("keys", "n", F.posexplode("keys").alias("at", "key")).join(known.select("key", "lang", "word"), "key")
     spelled = spelled.groupBy("keys", "n").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("words"))
     single = known.select("lang", F.array("word").alias("words"), "n")
