@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm.common import mix, packed, shuffle_partitions, stored, text_chunks, word_hashes
+from linemill.llm.common import hashed_set, may_hold, mix, packed, shuffle_partitions, stored, text_chunks, word_hashes
 
 WORDS = 5
 #: Links: 100 * common >= PERCENT * all.
@@ -115,7 +115,9 @@ def _describe(batches):
         ids = pa.array([set_id(s) for s in sets], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array([len(s) for s in sets], pa.int64()),
                                           pa.array([False] * len(sets), pa.bool_())], ["id", "set", "n", "common"])
-        every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, _U)
+        every = np.concatenate([*sets, np.zeros(0, _U)])
+        del sets
+        every.sort()
         often = np.unique(every[COMMON_IN_BATCH - 1:][every[COMMON_IN_BATCH - 1:] == every[:len(every) - COMMON_IN_BATCH + 1]])
         count = np.searchsorted(every, often, "right") - np.searchsorted(every, often)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(often), batch.column(0).type), pa.array(often.view(np.int64)),
@@ -326,17 +328,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = stored(met.repartition(parts, "bucket").mapInArrow(_distinct_pairs, "a long, b long"), "near-stars")
 
     ids = known.filter("n > 0").groupBy("set").agg(F.min("id").alias("id"))
-    wanted = stored(stars.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set"), "near-wanted")
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(ids, "set")
+    wanted = spark.sparkContext.broadcast(hashed_set(wanted.select(F.xxhash64("id").alias("key")), "key"))
 
     def shingles(batches):
+        """Of the texts that stand for a set with a partner; no text has to be shuffled to find them."""
         for batch in batches:
-            # Rows that share an id may hold other texts, so other sets, too.
-            found = [(own, _sketch(s), np.unique((s >> _U(32)).astype(np.uint32)).tobytes())
-                     for own, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))) if own == set_id(s)]
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy().view(_U))))
+            found = [(set_id(s), _sketch(s), np.unique((s >> _U(32)).astype(np.uint32)).tobytes()) for s in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*found)) or [()] * 3, [pa.int64(), pa.binary(), pa.binary()])],
                                              ["set", "sketch", "shingles"])
 
-    sets = kept.join(wanted, "id").select("set", "text").mapInArrow(shingles, "set long, sketch binary, shingles binary")
+    sets = kept.select(F.xxhash64("id").alias("key"), "text").mapInArrow(shingles, "set long, sketch binary, shingles binary")
     links = _links(stars, stored(sets.dropDuplicates(["set"]), "near-shingles"))
     roots = components(links)
     smallest = ids.join(roots, F.col("set") == F.col("node")).groupBy("root").agg(F.min("id").alias("component_id"))
@@ -346,16 +349,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+#: Column that tells rows apart while copies are dropped.
+ROW = "near copies: row"
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group: that with the smallest id, null ids last, and the first of several such rows.
 
     Rows are told apart by a key of their own, so ids may repeat or be null. Documents without words all stay.
     """
-    rows = stored(docs.withColumn("_near_row", F.monotonically_increasing_id()), "near-rows")
-    found = near_duplicates(rows, "_near_row", text_col).join(rows.select("_near_row", F.col(id_col).alias("id")), "_near_row")
-    first = F.min(F.struct(F.col("id").isNull(), "id", "_near_row"))["_near_row"]
-    kept = found.groupBy("component_id").agg(first.alias("_near_row")).select("_near_row")
-    return rows.join(kept, "_near_row", "left_semi").select(docs.columns)
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "near-rows")
+    found = near_duplicates(rows, ROW, text_col).join(rows.select(ROW, F.col(id_col).alias("id")), ROW)
+    first = F.min(F.struct(F.col("id").isNull(), "id", ROW))[ROW]
+    kept = found.groupBy("component_id").agg(first.alias(ROW)).select(ROW)
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
