@@ -33,3 +33,9 @@ def touch(spark: SparkSession, path: str) -> None:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path}/_SUCCESS")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for tables that the caller made itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
