@@ -4,13 +4,15 @@ texts, word hashing with numpy, and packing of arrays into buckets."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.session import new_run_dir
+from linemill.sinks import fs
 
 #: ASCII white space that separates words.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -19,6 +21,21 @@ CHUNK_BYTES = 2_000_000
 _U = np.uint64
 
 
+#: Tables stored within :func:`working_tables`; None outside.
+_made: list[str] | None = None
+
+
+@contextmanager
+def working_tables() -> Iterator[list[str]]:
+    """Lists the folders of all tables that :func:`stored` makes within the block, for :func:`release`."""
+    global _made
+    _made = []
+    try:
+        yield _made
+    finally:
+        _made = None
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh table in the shared work folder and read it back.
 
@@ -26,10 +43,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of the plan, and what was computed once is computed once.
     """
     path = new_run_dir(df.sparkSession, name)
+    if _made is not None:
+        _made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession, tables: list[str]) -> None:
+    """Delete working tables, once every result that reads them is written."""
+    while tables:
+        fs.remove(spark, tables.pop())
+
+
 def id_share(id_col: str, parts: int) -> Column:
     """Remainder of the CRC-32 of an id's text; splits documents into learned and held-out."""
     return F.crc32(F.col(id_col).cast("string")) % parts

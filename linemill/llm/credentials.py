@@ -34,6 +34,10 @@ SHARED_BY = 3
 #: White space and written-out line ends, by which copies of one key differ.
 _LAYOUT = r"\s|\\[nrt]"
 MASK = "[SECRET]"
+#: Secrets of texts that are small enough together to be sent to every task (about 50 MB).
+FEW = 500_000
+#: Columns that stand beside those of the documents while secrets are masked.
+_KEY_COL, _SPANS_COL = "secrets: text key", "secrets: spans"
 
 
 _FOUND = "struct<start: int, kind: int, end: int, value: binary>"
@@ -92,9 +96,12 @@ def find_secrets(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "
 
 
 def redact(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in its texts replaced by ``MASK``; all rows and columns stay."""
+    """``docs`` with every secret in its texts replaced by ``MASK``; all rows, repeated ones too, and columns stay.
+
+    Up to ``FEW`` texts with secrets are sent to every task, so that all texts stay where they are.
+    """
     spans = find_secrets(docs, owner_col, repo_col, id_col, text_col).filter(F.size("secrets") > 0)
-    spans = spans.groupBy("text_key").agg(F.first("secrets").alias("_secrets"))
+    spans = stored(spans.groupBy(F.col("text_key").alias(_KEY_COL)).agg(F.first("secrets").alias(_SPANS_COL)), "secret-spans")
     text = F.col(text_col)
 
     def mask(done: Column, x: Column) -> Column:
@@ -102,10 +109,11 @@ def redact(docs: DataFrame, owner_col: str, repo_col: str, id_col: str = "doc_id
         return F.struct(F.greatest(done["at"], x["end"]).alias("at"),
                         F.when(x["start"] >= done["at"], kept).otherwise(done["text"]).alias("text"))
 
-    clean = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), mask,
+    clean = F.aggregate(F.col(_SPANS_COL), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), mask,
                         lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
-    joined = docs.withColumn("_key", F.xxhash64(text)).join(spans.withColumnRenamed("text_key", "_key"), "_key", "left")
-    return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), text).otherwise(clean)).select(docs.columns)
+    few = spans.agg(F.sum(F.size(_SPANS_COL))).first()[0] or 0
+    joined = docs.withColumn(_KEY_COL, F.xxhash64(text)).join(F.broadcast(spans) if few <= FEW else spans, _KEY_COL, "left")
+    return joined.withColumn(text_col, F.when(F.col(_SPANS_COL).isNull(), text).otherwise(clean)).select(docs.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -69,7 +69,7 @@ class Parser:
         points, counts = np.unique(_letters("".join(samples.values())), return_counts=True)
         letters = [p for p in points[np.argsort(-counts, kind="stable")] if chr(p).isalpha()][:ALPHABET]
         self.codes = np.zeros(0x110000, np.uint8)  # 0: no letter
-        self.codes[[i for i in range(0x30000) if chr(i).isalpha()]] = len(letters) + 1
+        self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = len(letters) + 1
         self.codes[letters] = np.arange(1, len(letters) + 1)
         self.width = len(letters) + 2
         tables, self.roots = [], []
@@ -116,10 +116,15 @@ class Parser:
 
 
 def labelled_sample(docs: DataFrame, lang_col: str, id_col: str, text_col: str) -> dict[str, str]:
-    """Up to ``SAMPLE_CHARS`` characters from at most ``SAMPLE_ROWS`` rows of each language, picked by hashed id."""
-    rows = docs.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("pick"),
-        F.substring(text_col, 1, SAMPLE_CHARS // 20).alias("text"))
+    """Up to ``SAMPLE_CHARS`` characters from at most ``SAMPLE_ROWS`` rows of each language, picked by hashed id.
+
+    A row gives a passage from anywhere in its text, without what lies between words.
+    """
+    passage = SAMPLE_CHARS // 20
+    words = docs.filter(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("pick"), F.regexp_replace(text_col, r"[^\p{L}\p{M}]+", " ").alias("words"))
+    place = F.pmod("pick", F.greatest(F.length("words") - passage, F.lit(0)) + 1).cast("int") + 1
+    rows = words.filter(F.length("words") > 1).select("lang", "pick", F.substring("words", place, F.lit(passage)).alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text"))
     samples: dict[str, str] = {}
     for r in rows.withColumn("n", rank).filter(F.col("n") <= SAMPLE_ROWS).orderBy("lang", "n").collect():

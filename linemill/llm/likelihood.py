@@ -30,9 +30,10 @@ from linemill.llm.common import byte_texts, id_share, mix, powers, prefix_hash,
 
 #: Most words that are sent to every task; a word takes about 150 bytes there.
 COMMON_WORDS = 150_000
-#: Pieces of at most SHORT bytes are looked up at every byte at once, the few longer ones by themselves;
-#: longer words than LONG are summed over parts of that length.
-SHORT, LONG = 12, 256
+#: Pieces of at most SHORT bytes are looked up at every byte at once, the few longer ones by themselves.
+SHORT = 12
+#: Bytes of words that are summed at once; a longer word is taken alone.
+CELLS = 1 << 18
 #: Rounds of expectation maximisation for the pieces' probabilities, on all distinct words.
 ROUNDS = 4
 #: Classes of text with word counts of their own; rarer ones share the last.
@@ -107,7 +108,7 @@ class Lattice:
     def run(self, words: list[bytes], expect: bool = False):
         """Natural log of each word's probability as pieces and, if wanted, the expected count of each piece.
 
-        ``words`` are at most ``LONG`` bytes long, from long to short.
+        ``words`` go from long to short.
         """
         data = np.frombuffer(b" ".join(words) + b" ", np.uint8)  # the space ends a word, as a piece of its own
         size = np.array([len(w) for w in words]) + 1
@@ -149,11 +150,12 @@ class Lattice:
 
     def batches(self, words: list[bytes], expect: bool = False):
         """``run`` over any words in blocks of similar length; yields their positions and the results."""
-        parts = [(i, w[a:a + LONG]) for i, w in enumerate(words) for a in range(0, max(len(w), 1), LONG)]
-        parts.sort(key=lambda x: -len(x[1]))
-        for a in range(0, len(parts), 8192):
-            at, block = zip(*parts[a:a + 8192])
-            yield np.array(at), *self.run(list(block), expect)
+        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        a = 0
+        while a < len(order):
+            at = order[a:a + max(1, min(8192, CELLS // (len(words[order[a]]) + 1)))]
+            a += len(at)
+            yield np.array(at), *self.run([words[i] for i in at], expect)
 
 
 def vocabulary_pieces(path: str) -> list[bytes]:
@@ -228,7 +230,7 @@ def score_texts(docs: DataFrame, learn: Column, class_col: str = "lang", vocabul
     """
     spark = docs.sparkSession
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    kind, n_kinds = _class_column(docs, class_col)
+    kind, n_kinds = _class_column(docs.filter(learn), class_col)
     texts = docs.select(F.col(text_col).alias("text"), F.when(learn, kind).otherwise(-1).alias("class"))
     kinds = range(n_kinds)
     counted = stored(texts.mapInArrow(_count, "word binary, class int, n long").groupBy("word").agg(

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from linemill.llm.common import stored
 
+#: Tasks whose numbers of pieces (at most one row a length) are sent out together: some 30 MB.
+TASKS = 1000
 END_ID = 2
 END_OF_TEXT = "<|endoftext|>"
 #: How the byte-level vocabulary splits text before merging bytes.
@@ -134,9 +136,15 @@ def pack(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024, k
     places = docs.sparkSession.sparkContext.broadcast(plan(counts))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = in_part.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = pieces.join(before, ["length", "part"]).withColumn("nth", F.col("nth") + F.col("before"))
+    before = stored(before, "earlier-pieces")
     columns = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    numbered = numbered.select(*columns, "nth")
+    tasks = 1 + (in_part.agg(F.max("part")).first()[0] or 0)
+    numbered = None
+    for first in range(0, tasks, TASKS):  # a bounded table goes to the pieces; these stay in place
+        some = F.col("part").between(first, first + TASKS - 1)
+        own = pieces.filter(some).join(F.broadcast(before.filter(some)), ["length", "part"])
+        own = own.select(*columns, (F.col("nth") + F.col("before")).alias("nth"))
+        numbered = numbered.unionByName(own) if numbered else own
 
     def place(batches):
         length, first, sequence, offset = places.value.T
