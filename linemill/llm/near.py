@@ -349,20 +349,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-#: Column that tells rows apart while copies are dropped.
-ROW = "near copies: row"
+#: Columns that stand beside those of the documents while copies are dropped.
+ROW, FATE = "near copies: row", "near copies: fate"
+#: Rows to drop that are few enough to be sent to every task (about 60 MB).
+FEW = 500_000
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group: that with the smallest id, null ids last, and the first of several such rows.
+    """``docs`` with one row of each group: that with the smallest id, null ids last, and one of several such rows.
 
-    Rows are told apart by a key of their own, so ids may repeat or be null. Documents without words all stay.
+    A row is known by its id and 128 bits of hash of its columns (maps aside), so
+    ids may repeat or be null. Documents without words all stay.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "near-rows")
-    found = near_duplicates(rows, ROW, text_col).join(rows.select(ROW, F.col(id_col).alias("id")), ROW)
-    first = F.min(F.struct(F.col("id").isNull(), "id", ROW))[ROW]
-    kept = found.groupBy("component_id").agg(first.alias(ROW)).select(ROW)
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    values = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
+    rows = docs.withColumn(ROW, row)
+    found = near_duplicates(rows, ROW, text_col).filter("n_shingles > 0").groupBy(ROW, "component_id").agg(F.count("*").alias("n"))
+    fate = F.when(F.col(ROW) != F.col("component_id"), "gone").when(F.col("n") > 1, "repeated")
+    fates = stored(found.select(ROW, fate.alias(FATE)).filter(F.col(FATE).isNotNull()), "near-fates")
+    judged = rows.join(F.broadcast(fates) if fates.count() <= FEW else fates, ROW, "left")
+    one = judged.filter(F.col(FATE) == "repeated").dropDuplicates([ROW])
+    return judged.filter(F.col(FATE).isNull()).unionByName(one).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
