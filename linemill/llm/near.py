@@ -43,6 +43,8 @@ SHARES = (0.0, 0.002, 0.02)
 SKETCH = 2048
 #: Members of a star whose sketches are compared with those of as many others at once.
 BLOCK = 2048
+#: Documents whose signatures a task holds at once.
+ROWS = 2500
 _U = np.uint64
 _ORDER = mix(np.arange(101, 101 + WORDS, dtype=_U)) | _U(1)
 _SIZE_BITS = 20  # of a set's id, for its size
@@ -136,7 +138,7 @@ def _from_bytes(batches, kinds):
 def _signed(common, level, bands, buckets):
     def sign(batches):
         seen = set()
-        for batch in batches:
+        for batch in (b.slice(a, ROWS) for b in batches for a in range(0, len(b), ROWS)):
             found, owner, ids, ranks = [np.zeros(0, _U)], [np.zeros(0, np.int32)], [], []
             for s in shingle_sets(batch.column(0)):
                 own = set_id(s)
