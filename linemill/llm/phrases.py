@@ -34,8 +34,9 @@ BREAKS = b".,;:!?\n\v\f\r"
 BLOCK = 500_000
 #: Phrases whose counts travel in one row.
 SLICE = 4096
-#: Words, or hashed phrases, that a task adds up before it passes them on.
-HELD = 2_000_000
+#: Words, or hashed phrases, that a task adds up before it passes them on. Spark adds up what a
+#: task passes on before it is shuffled, so this sets the worker's memory and not the traffic.
+HELD = 400_000
 _U = np.uint64
 _FACTOR = _U(0x9FB21C651E98DF25)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
