@@ -424,7 +424,9 @@ def monthly_top3_merge(spark, folder, cutoff: str = "2025-06"):
 
     store = new_run_dir(spark, "monthly_top3_merge")
     lines = table(spark, folder, "reading_lines")
-    month = merges.delivery_month(F.col("file_name"))
+    month = readings.delivery_month(F.col("file_name"))
+    # A prefix of the file name reaches the scan, which skips the other months.
+    delivered = lambda m: lines.filter(F.col("file_name").startswith(f"weather/delivered={m}/"))
     merges.merge_monthly_top3(spark, store, lines.filter(month <= cutoff))
     last = lines.filter(month > cutoff).agg(F.max(month).alias("m")).first()["m"]
     y, m = int(cutoff[:4]), int(cutoff[5:7])
@@ -435,8 +437,8 @@ def monthly_top3_merge(spark, folder, cutoff: str = "2025-06"):
         current = f"{y:04d}-{m:02d}"
         if current > last:
             break
-        merges.merge_monthly_top3(spark, store, lines.filter(month == current))
-    merges.merge_monthly_top3(spark, store, lines.filter(month == cutoff))
+        merges.merge_monthly_top3(spark, store, delivered(current))
+    merges.merge_monthly_top3(spark, store, delivered(cutoff))
     return merges.monthly_top3(spark, store)
 
 

@@ -17,6 +17,7 @@ FILES = "file_name string"
 COUNTS = "word string, n long"
 TOP = "year int, month int, pos int, value double"
 REJECTS = "line_id long, line string, reason string"
+TOP_KEYS = {"top": ["year", "month"]}
 
 
 def _new_lines(log: VersionLog, lines: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def merge_word_counts(spark: SparkSession, store_path: str, lines: DataFrame) ->
     touched = delta.join(old, "word", "left").select(
         "word", (delta["n"] + F.coalesce(old["n"], F.lit(0))).alias("n")
     )
-    done = log.write(log.next_version(), {"counts": touched, "files": files})
+    done = log.write(log.next_version(), {"counts": touched, "files": files}, {"counts": ["word"]})
     fresh.unpersist()
     return done
 
@@ -47,6 +48,16 @@ def word_counts(spark: SparkSession, store_path: str) -> DataFrame:
     return VersionLog(spark, store_path).latest("counts", COUNTS, ["word"])
 
 
+def top3_parts(log: VersionLog, parsed: DataFrame, k: int) -> dict[str, DataFrame]:
+    """What parsed reading lines change: new ``top`` rows of the months they touch, and the ``quarantine`` of rejects."""
+    rejects = parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    valid = parsed.filter(F.col("reason").isNull()).select("line_id", "ts", "value")
+    fresh = monthly.monthly_top_k(monthly.calendar_keys(valid), k)
+    months = fresh.select("year", "month").distinct()
+    old = log.latest("top", TOP, ["year", "month"]).join(months, ["year", "month"], "left_semi")
+    return {"top": monthly.monthly_top_k(fresh.unionByName(old), k), "quarantine": rejects}
+
+
 def merge_monthly_top3(spark: SparkSession, store_path: str, lines: DataFrame, k: int = 3) -> bool:
     """Merge reading files into the stored monthly top-k; rejects are quarantined per batch."""
     log = VersionLog(spark, store_path)
@@ -56,16 +67,7 @@ def merge_monthly_top3(spark: SparkSession, store_path: str, lines: DataFrame, k
         fresh.unpersist()
         return False
     parsed = readings.parse_readings(fresh)
-    rejects = parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
-    valid = parsed.filter(F.col("reason").isNull()).select("line_id", "ts", "value")
-    batch_top = monthly.monthly_top_k(monthly.calendar_keys(valid), k)
-    months = batch_top.select("year", "month").distinct()
-    old = log.latest("top", TOP, ["year", "month"]).join(months, ["year", "month"], "left_semi")
-    merged = monthly.top_k_per_group(
-        batch_top.select("year", "month", "value").unionByName(old.select("year", "month", "value")),
-        ["year", "month"], [F.desc("value")], k,
-    ).select("year", "month", "pos", "value")
-    done = log.write(log.next_version(), {"top": merged, "files": files, "quarantine": rejects})
+    done = log.write(log.next_version(), {**top3_parts(log, parsed, k), "files": files}, TOP_KEYS)
     fresh.unpersist()
     return done
 
@@ -73,8 +75,3 @@ def merge_monthly_top3(spark: SparkSession, store_path: str, lines: DataFrame, k
 def monthly_top3(spark: SparkSession, store_path: str) -> DataFrame:
     """The current stored monthly top-k: ``year, month, pos, value``."""
     return VersionLog(spark, store_path).latest("top", TOP, ["year", "month"])
-
-
-def delivery_month(file_name):
-    """The ``delivered=YYYY-MM`` month of a reading file name."""
-    return F.regexp_extract(file_name, r"delivered=([0-9]{4}-[0-9]{2})", 1)

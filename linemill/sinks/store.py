@@ -7,7 +7,8 @@ committed is a no-op, so replaying a batch changes nothing.
 
 Keyed tables are upsert logs: each version stores the full new rows of the
 keys it touched, and the current table keeps, per key, the rows of the
-highest version holding that key.
+highest version holding that key. Every tenth version also takes over the rows
+of all other keys, so the current table never needs more than ten versions.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.sinks import fs
 
 COMMIT_MARKER = "_COMMITTED"
+#: Versions whose number this divides hold their keyed tables whole.
+WHOLE_EVERY = 10
 
 
 class VersionLog:
@@ -50,28 +54,35 @@ class VersionLog:
         v = self.versions()
         return (v[-1] + 1) if v else 1
 
-    def write(self, version: int, parts: dict[str, DataFrame]) -> bool:
-        """Write all parts of a version and commit it; False if it was already committed."""
+    def write(self, version: int, parts: dict[str, DataFrame], keyed: dict[str, list[str]] | None = None) -> bool:
+        """Write all parts of a version and commit it; False if it was already committed.
+
+        ``keyed`` names the keys of the parts that :meth:`latest` reads.
+        """
         if self.committed_attempt(version):
             return False
         attempt = f"{self._version_dir(version)}/{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
             df.write.parquet(f"{attempt}/{name}")
+            if keyed and name in keyed and version % WHOLE_EVERY == 0:
+                touched = self.spark.read.schema(df.schema).parquet(f"{attempt}/{name}").select(*keyed[name]).distinct()
+                others = self.latest(name, df.schema, keyed[name]).join(touched, keyed[name], "left_anti")
+                others.select(*df.columns).write.mode("append").parquet(f"{attempt}/{name}")
         fs.touch(self.spark, f"{attempt}/{COMMIT_MARKER}")
         return True
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        """All committed rows of one part, with their ``_version``."""
-        paths = [f"{a}/{name}" for v in self.versions() if (a := self.committed_attempt(v))]
+    def read(self, name: str, schema: str | StructType, since: int = 0) -> DataFrame:
+        """All committed rows of one part from version ``since`` on, with their ``_version``."""
+        paths = [f"{a}/{name}" for v in self.versions() if v >= since and (a := self.committed_attempt(v))]
         if not paths:
-            return self.spark.createDataFrame([], f"{schema}, _version int")
+            return self.spark.createDataFrame([], schema).withColumn("_version", F.lit(0))
         df = self.spark.read.schema(schema).parquet(*paths)
         version = F.regexp_extract(F.col("_metadata.file_path"), r"version=([0-9]+)/", 1).cast("int")
         return df.withColumn("_version", version)
 
-    def latest(self, name: str, schema: str, keys: list[str]) -> DataFrame:
+    def latest(self, name: str, schema: str | StructType, keys: list[str]) -> DataFrame:
         """Per key, the rows of the highest version holding that key."""
-        rows = self.read(name, schema)
+        rows = self.read(name, schema, max((v for v in self.versions() if v % WHOLE_EVERY == 0), default=0))
         w = Window.partitionBy(*keys)
         return rows.withColumn("_top", F.max("_version").over(w)).filter(F.col("_top") == F.col("_version")).drop(
             "_top", "_version"

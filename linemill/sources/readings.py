@@ -9,7 +9,7 @@ reason that applies, so that ingest plus rejects always covers every line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -58,6 +58,11 @@ def parse_readings(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", "file_name", "line", "ts", "value", reason.alias("reason"))
 
 
+def delivery_month(file_name) -> Column:
+    """The ``delivered=YYYY-MM`` month of a reading file name; empty where there is none."""
+    return F.regexp_extract(file_name, r"delivered=([0-9]{4}-[0-9]{2})", 1)
+
+
 def ingest_readings(lines: DataFrame) -> DataFrame:
     """Valid readings: ``line_id, ts, value``; repeated lines stay repeated."""
     return parse_readings(lines).filter(F.col("reason").isNull()).select("line_id", "ts", "value")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from linemill.operators import monthly, terms, words
+from linemill.operators import terms, words
+from linemill.plans import merges
 from linemill.sinks.store import VersionLog
 from linemill.sources import posts, readings
 from linemill.sources.lines import LINE_SCHEMA
@@ -86,7 +87,7 @@ def word_count(spark: SparkSession, source: str, out: str, checkpoint: str, file
     counts = words.count_words(words.explode_words(line_stream(spark, source, files_per_batch), keep=()))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        log.write(batch_id + 1, {"counts": df.select("word", "n")})
+        log.write(batch_id + 1, {"counts": df.select("word", "n")}, {"counts": ["word"]})
 
     _run(counts.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
 
@@ -97,37 +98,22 @@ def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- monthly top 3 ----------------------------------------------------------
 
-def _top_k_state(k: int):
-    _top_frame = _frame_maker()
-
-    def update(key, batches, state):
-        values = list(state.get[0]) if state.exists else []
-        for pdf in batches:
-            values.extend(pdf["value"].tolist())
-        values = sorted(values, reverse=True)[:k]
-        state.update((values,))
-        yield _top_frame(key, values)
-
-    return update
-
-
 def monthly_top3(spark: SparkSession, source: str, out: str, checkpoint: str, k: int = 3,
                  files_per_batch: int | None = None) -> None:
-    """Monthly top-k kept in the stream's state store (k values per month).
+    """Running monthly top-k; each batch upserts the months it touched and quarantines its rejected lines.
 
-    No reading is dropped for lateness; each batch upserts the months it
-    touched. Rejected lines are quarantined by :func:`reading_quarantine`.
+    No reading is dropped for lateness. :func:`quarantined` reads the rejects.
     """
     log = VersionLog(spark, out)
-    keys = monthly.calendar_keys(readings.ingest_readings(line_stream(spark, source, files_per_batch)))
-    top = keys.groupBy("year", "month").applyInPandasWithState(
-        _top_k_state(k), TOP, "top array<double>", "update", GroupStateTimeout.NoTimeout
-    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        log.write(batch_id + 1, {"top": df})
+        if log.committed_attempt(batch_id + 1):
+            return
+        parsed = readings.parse_readings(df).persist()
+        log.write(batch_id + 1, merges.top3_parts(log, parsed, k), merges.TOP_KEYS)
+        parsed.unpersist()
 
-    _run(top.writeStream.outputMode("update").foreachBatch(batch), checkpoint)
+    _run(line_stream(spark, source, files_per_batch).writeStream.foreachBatch(batch), checkpoint)
 
 
 def current_monthly_top3(spark: SparkSession, out: str) -> DataFrame:
@@ -172,15 +158,21 @@ def monthly_top3_late_cutoff(spark: SparkSession, source: str, out: str, checkpo
 
     The watermark trails the latest reading time by ``lateness``. A month is
     written once, when the watermark passes its end; readings older than the
-    watermark when they arrive are dropped.
+    watermark when they arrive are dropped. A reading dated after the month in
+    which its file was delivered counts as of that month's end here, so a wrong
+    date doesn't close the months before it.
     """
     log = VersionLog(spark, out)
-    valid = readings.ingest_readings(line_stream(spark, source, files_per_batch))
+    parsed = readings.parse_readings(line_stream(spark, source, files_per_batch))
+    delivered = F.try_to_timestamp(F.concat(readings.delivery_month("file_name"), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    delivery_end = F.add_months(delivered, 1).cast("timestamp")
+    valid = parsed.filter(F.col("reason").isNull()).withColumn("delivery_end", delivery_end)
     shift = F.expr(EVENT_CLOCK_SHIFT)
     ts = F.col("ts").cast("timestamp") + shift
     month_end = F.add_months(F.trunc("ts", "month"), 1).cast("timestamp") + shift
     keyed = valid.select(
-        F.year("ts").alias("year"), F.month("ts").alias("month"), "value", ts.alias("event_time"),
+        F.year("ts").alias("year"), F.month("ts").alias("month"), "value",
+        F.least(ts, F.col("delivery_end") + shift).alias("event_time"),
         (F.unix_millis(ts)).alias("event_ms"), F.unix_millis(month_end).alias("month_end_ms"),
     ).withWatermark("event_time", lateness)
     final = keyed.groupBy("year", "month").applyInPandasWithState(
@@ -227,7 +219,7 @@ def document_frequency(spark: SparkSession, source: str, dictionary: DataFrame,
             "pairs": new_pairs,
             "df": df_rows,
             "docs": terms.corpus_size(accepted),
-        })
+        }, {"df": ["term"]})
         new_pairs.unpersist()
         parsed.unpersist()
 
