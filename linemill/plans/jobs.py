@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.plan import stored
 from linemill.operators import friends, linkrank, monthly, terms, words
 from linemill.sinks import fs
 from linemill.sinks.text import tsv_line, write_tsv, write_year_buckets
@@ -52,7 +53,7 @@ def monthly_top3_job(spark: SparkSession, input_path: str, output_path: str, qua
     parsed = readings.parse_readings(read_lines(spark, input_path, fmt)).persist()
     _quarantine(parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason"), quarantine_path)
     valid = parsed.filter(F.col("reason").isNull()).select("line_id", "ts", "value")
-    top = monthly.monthly_top_k(monthly.calendar_keys(valid), k)
+    top = stored(monthly.monthly_top_k(monthly.calendar_keys(valid), k), "monthly-top")
     write_year_buckets(top, output_path)
     parsed.unpersist()
     return read_year_buckets(spark, output_path)
@@ -89,10 +90,10 @@ def friend_recommendation_job(spark: SparkSession, input_path: str, pairs_path:
     if not fs.is_complete(spark, pairs_path):
         raise RuntimeError(f"first stage did not complete: {pairs_path}")
     f = F.split("value", "\t")
-    stored = read_text(spark, pairs_path).select(
+    scored = read_text(spark, pairs_path).select(
         F.get(f, 0).alias("a"), F.get(f, 1).alias("b"), F.get(f, 2).cast("long").alias("mutual")
     )
-    lists = friends.recommendation_text(friends.recommendation_lists(friends.mirror_pairs(stored)))
+    lists = stored(friends.recommendation_text(friends.recommendation_lists(friends.mirror_pairs(scored))), "recommendation-lists")
     lists.select(F.col("line").alias("value")).write.mode("overwrite").text(output_path)
     return lists
 
@@ -203,12 +204,12 @@ def count_terms(lines: DataFrame, dictionary: DataFrame, output_path: str) -> No
 
 
 def _stored_counts(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:
-    stored = read_text(spark, f"{output_path}/counts")
+    counts = read_text(spark, f"{output_path}/counts")
     f = F.split("value", "\t")
-    tf = stored.filter(F.col("kind") == "tf").select(
+    tf = counts.filter(F.col("kind") == "tf").select(
         F.get(f, 0).alias("doc_id"), F.get(f, 1).alias("term"), F.get(f, 2).cast("long").alias("tf")
     )
-    return tf, stored.filter(F.col("kind") == "total").select(F.col("value").cast("long").alias("n_docs"))
+    return tf, counts.filter(F.col("kind") == "total").select(F.col("value").cast("long").alias("n_docs"))
 
 
 def document_frequency_stage(spark: SparkSession, output_path: str) -> None:
@@ -226,7 +227,7 @@ def _stored_df(spark: SparkSession, output_path: str) -> DataFrame:
 def scores_stage(spark: SparkSession, output_path: str) -> DataFrame:
     """One ``doc_id<TAB>term:score<TAB>...`` line per post in ``scores``, replaced on a rerun."""
     tf, n_docs = _stored_counts(spark, output_path)
-    vectors = terms.vector_text(terms.tfidf_scores(tf, _stored_df(spark, output_path), n_docs))
+    vectors = stored(terms.vector_text(terms.tfidf_scores(tf, _stored_df(spark, output_path), n_docs)), "vectors")
     vectors.select(F.col("line").alias("value")).write.mode("overwrite").text(f"{output_path}/scores")
     return vectors
 
