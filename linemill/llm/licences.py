@@ -2,8 +2,8 @@
 
 Sentences that speak of licensing are compared with short notices, and comment
 blocks, paragraphs and whole files with standard headers and full licence texts,
-all by the cosine of their TF-IDF vectors. An SPDX tag names its licence. A file that is mostly a notice speaks for its
-directory: files below it without a notice of their own inherit the licence of
+all by the cosine of their TF-IDF vectors. An SPDX tag names its licence. A file that is a whole licence text, or has the
+name of a licence file, speaks for its directory: files below it without a notice of their own inherit the licence of
 the nearest one, found by joining directories with their ancestors.
 """
 
@@ -63,6 +63,14 @@ HEADERS = (
 )
 #: Full licence texts, in files named by SPDX identifier.
 TEXTS = Path(__file__).parent / "licence_texts"
+#: Titles of licences without a text of their own there; each shares nearly all words with a text that is there.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License",
+    "CC-BY-4.0": "(?:Creative Commons )?Attribution 4.0 International",
+    "CC-BY-NC-4.0": "(?:Creative Commons )?Attribution-NonCommercial 4.0 International",
+}
+#: Names of files that state the licence of their directory.
+LICENCE_FILE = r"(?i)(?:^|/)(?:un)?(?:licen[cs]es?|copying|copyright|notice)(?:[._-][^/]*)?$"
 #: Least cosine of a notice.
 LEAST = 0.6
 _MARK = r"(?i)licen[cs]|public domain|copyright|redistribut|permission is hereby"
@@ -80,8 +88,8 @@ def _terms(text: Column, pattern: str = _TERM) -> Column:
 
 
 def long_templates() -> list[tuple[str, str]]:
-    """(licence, text) of all standard headers, whole and up to the version, and full texts."""
-    out = [*HEADERS, *((p.stem, p.read_text("utf-8")) for p in sorted(TEXTS.glob("*.txt")))]
+    """(licence, text) of all full texts, then of the standard headers, whole and up to the version."""
+    out = [*((p.stem, p.read_text("utf-8")) for p in sorted(TEXTS.glob("*.txt"))), *HEADERS]
     for licence, (name, n) in _GNU_NAMES.items():
         for which in _GNU_WHICH:
             first, *rest = (t.format(name=name, which=which.format(n=n)) for t in _GNU)
@@ -100,8 +108,11 @@ def _weights(spark: SparkSession, templates: list[tuple[str, str]], pattern: str
     return w.withColumn("weight", weight).groupBy("term", "idf").agg(F.collect_list(F.struct("template", "licence", "weight")).alias("in")), unseen
 
 
-def _scored(said: DataFrame, templates: list[tuple[str, str]], pattern: str) -> DataFrame:
-    """(row, licence, score, share of the file's words) of each text ``said`` and each template it resembles."""
+def _scored(said: DataFrame, templates: list[tuple[str, str]], pattern: str, full: int = 0) -> DataFrame:
+    """(row, licence, score, share of the file's words, whole) of each text ``said`` and each template it resembles.
+
+    ``whole`` marks the first ``full`` templates.
+    """
     by_term, unseen = _weights(said.sparkSession, templates, pattern)
     terms = said.select("row", "n_terms", F.xxhash64("said").alias("key"), F.explode(_terms(F.col("said"), pattern)).alias("term"))
     tf = terms.groupBy("row", "n_terms", "key", "term").agg(F.count("*").alias("tf"))
@@ -110,11 +121,12 @@ def _scored(said: DataFrame, templates: list[tuple[str, str]], pattern: str) ->
     size = tf.groupBy("row", "n_terms", "key").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("size"), F.sum("tf").alias("n"))
     dots = tf.select("row", "key", "w", F.explode("in").alias("of")).groupBy("row", "key", "of.template", "of.licence").agg(
         F.sum(F.col("w") * F.col("of.weight")).alias("dot")).join(size, ["row", "key"])
-    return dots.select("row", "licence", (F.col("dot") / F.col("size")).alias("score"), F.least(F.lit(1.0), F.col("n") / F.col("n_terms")).alias("share"))
+    return dots.select("row", "licence", (F.col("dot") / F.col("size")).alias("score"), F.least(F.lit(1.0), F.col("n") / F.col("n_terms")).alias("share"),
+                       (F.col("template") < full).alias("whole"))
 
 
 def _own(files: DataFrame) -> DataFrame:
-    """The best notice of each row: (row, licence, score, share of the file's words).
+    """The best notice of each row: (row, licence, score, share of the file's words, whether it is a whole licence text).
 
     A notice that makes up half of the file comes before those that it quotes.
     """
@@ -124,26 +136,32 @@ def _own(files: DataFrame) -> DataFrame:
     sentences = marked.select("row", "n_terms", F.explode(having(F.split("text", r"\n|(?<=[.;!?])\s+"))).alias("said"))
     longer = F.array_distinct(F.concat(F.array(text), having(F.regexp_extract_all(text, F.lit(_COMMENT), F.lit(0))), having(F.split(text, _BREAK))))
     tag = F.regexp_extract("text", _TAG, 1)
-    tagged = marked.filter(tag != "").select("row", tag.alias("licence"), F.lit(1.0).alias("score"), (F.lit(5.0) / F.col("n_terms")).alias("share"))
+    tagged = marked.filter(tag != "").select("row", tag.alias("licence"), F.lit(1.0).alias("score"), (F.lit(5.0) / F.col("n_terms")).alias("share"), F.lit(False).alias("whole"))
     scored = _scored(sentences, list(NOTICES.items()), _TERM).unionByName(
-        _scored(marked.select("row", "n_terms", F.explode(longer).alias("said")), long_templates(), _LONG_TERM)).unionByName(tagged)
-    best = F.min_by(F.struct("licence", "score", "share"), F.struct(F.col("share") < 0.5, -F.round("score", 9), "licence"))
-    return scored.filter(F.col("score") >= LEAST).groupBy("row").agg(best.alias("b")).select("row", "b.*")
+        _scored(marked.select("row", "n_terms", F.explode(longer).alias("said")), long_templates(), _LONG_TERM, len(list(TEXTS.glob("*.txt"))))).unionByName(tagged)
+    best = F.min_by(F.struct("licence", "score", "share", "whole"), F.struct(F.col("share") < 0.5, -F.round("score", 9), "licence"))
+    own = scored.filter(F.col("score") >= LEAST).groupBy("row").agg(best.alias("b")).select("row", "b.*")
+    title = F.coalesce(*[F.when(text.rlike(rf"(?i)^[^\p{{L}}]*{pattern}"), licence) for licence, pattern in TITLES.items()])
+    titled = marked.select("row", title.alias("title")).filter("title IS NOT NULL")
+    return own.join(titled, "row", "left").withColumn(
+        "licence", F.when(F.col("whole") & (F.col("share") >= 0.5), F.coalesce("title", "licence")).otherwise(F.col("licence"))).drop("title")
 
 
 def scan_licences(files: DataFrame, path_col: str = "path", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``files``: id, licence, score (cosine of its notice) and the directory it is inherited from.
 
-    A file speaks for its directory if half of its terms are the notice; among
+    A file speaks for its directory if half of its terms are the notice, and this is a whole
+    licence text or the file is named as a licence file (``LICENSE``, ``COPYING.txt``); among
     several the best score counts, then the first name. Files without notice
     or licensed directory above have nulls, as have null texts; a null path
     inherits nothing. Repeated rows give repeated results.
     """
     rows = stored(files.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                               F.col(text_col).alias("text"), F.regexp_extract(path_col, "^(.*)/", 1).alias("folder")), "files")
+                               F.col(text_col).alias("text"), F.regexp_extract(path_col, "^(.*)/", 1).alias("folder"),
+                               F.coalesce(F.col(path_col).rlike(LICENCE_FILE), F.lit(False)).alias("named")), "files")
     own = stored(_own(rows), "licences")
-    found = rows.select("row", "id", "folder").join(own, "row", "left")
-    speaks = found.filter("share >= 0.5").groupBy("folder").agg(
+    found = rows.select("row", "id", "folder", "named").join(own, "row", "left")
+    speaks = found.filter("share >= 0.5 AND (whole OR named)").groupBy("folder").agg(
         F.min_by("licence", F.struct(-F.round("score", 9), "licence")).alias("given"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))

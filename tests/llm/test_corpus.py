@@ -169,6 +169,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", "a/b"), 3: ("Apache-2.0", "a/b"), 4: ("Apache-2.0", None), 5: (None, None), 6: (None, None)}
 
 
+def test_only_licence_files_speak_for_their_directory(spark):
+    agpl = "GNU AFFERO GENERAL PUBLIC LICENSE\n" + (licences.TEXTS / "GPL-3.0.txt").read_text()  # put together for the test
+    rows = [(1, "a/1", "Some words. This work is licensed under the GNU General Public License, version 2."), (2, "a/2", "plain text"),
+            (3, "b/7", (licences.TEXTS / "MIT.txt").read_text()), (4, "b/8", "plain text"),
+            (5, "c/COPYING.txt", agpl), (6, "c/d/9", "plain text"), (7, "e/licenser.c", "Released under the MIT License."), (8, "e/f", "x")]
+    got = {r["doc_id"]: r["licence"] for r in licences.scan_licences(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert got == {1: "GPL-2.0", 2: None, 3: "MIT", 4: "MIT", 5: "AGPL-3.0", 6: "AGPL-3.0", 7: "MIT", 8: None}
+
+
 def test_licence_texts_and_headers_are_found(spark):
     texts = {p.stem: p.read_text() for p in licences.TEXTS.glob("*.txt")}
     code = "\n\nint main() {\n  return count(words, 7);\n}\n" * 20
