@@ -46,6 +46,12 @@ def collocations(spark, folder, min_count: int = 5):
     return collocations(table(spark, folder, "text_lines"), min_count)
 
 
+def spelling_suggestions(spark, folder, min_length: int = 4, ratio: float = 10):
+    from linemill.operators.spelling import spelling_suggestions
+
+    return spelling_suggestions(table(spark, folder, "text_lines"), min_length, ratio)
+
+
 def word_count(spark, folder):
     return words.word_count(table(spark, folder, "text_lines"))
 
@@ -80,6 +86,10 @@ def reading_validation_report(spark, folder):
     return readings.reading_validation_report(table(spark, folder, "reading_lines"))
 
 
+def reading_station_summary(spark, folder):
+    return readings.reading_station_summary(table(spark, folder, "reading_lines"))
+
+
 def heat_waves(spark, folder, threshold: float = 30.0, min_days: int = 3):
     from linemill.operators.heat import heat_waves
 
@@ -151,6 +161,10 @@ def monthly_reading_summary(spark, folder):
     return monthly.monthly_reading_summary(_keys(spark, folder))
 
 
+def temperature_anomalies(spark, folder, first_year: int = 1991, last_year: int = 2020):
+    return monthly.temperature_anomalies(monthly_reading_summary(spark, folder), first_year, last_year)
+
+
 def approx_monthly_percentiles(spark, folder):
     return monthly.approx_monthly_percentiles(_keys(spark, folder))
 
@@ -260,6 +274,16 @@ def rank_by_host(spark, folder):
     return linkrank.rank_by_host(linkrank.pagerank(spark, _links(spark, folder)).ranks)
 
 
+def rank_by_section(spark, folder):
+    return linkrank.rank_by_section(linkrank.pagerank(spark, _links(spark, folder)).ranks)
+
+
+def link_bow_tie(spark, folder):
+    from linemill.operators.bowtie import link_bow_tie
+
+    return link_bow_tie(spark, _links(spark, folder))
+
+
 def click_depth(spark, folder, start=None):
     from linemill.operators import clicks
 
@@ -367,6 +391,15 @@ def monthly_top3_job(spark, folder):
     return jobs.monthly_top3_job(spark, f"{folder}/reading_lines.parquet", f"{out}/top3", f"{out}/quarantine")
 
 
+def monthly_top3_bucket_files(spark, folder):
+    """Run the monthly top-3 job and look at the files that it delivered."""
+    from linemill.plans import jobs
+
+    out = new_run_dir(spark, "monthly_top3_bucket_files")
+    jobs.monthly_top3_job(spark, f"{folder}/reading_lines.parquet", f"{out}/top3", f"{out}/quarantine")
+    return jobs.year_bucket_files(spark, f"{out}/top3")
+
+
 def friend_recommendation_job(spark, folder):
     from linemill.plans import jobs
 

@@ -279,6 +279,20 @@ def rank_by_host(ranks: DataFrame) -> DataFrame:
     )
 
 
+def section_of(node):
+    """First part of the path after the host; null without ``://``, without a path or with an empty part."""
+    rest = F.substring(node, F.instr(node, "://") + 3, F.lit(1 << 30))
+    path = F.substring(rest, F.instr(rest, "/") + 1, F.lit(1 << 30))
+    return F.when((F.instr(node, "://") > 0) & (F.instr(rest, "/") > 0), F.nullif(F.substring_index(path, "/", 1), F.lit("")))
+
+
+def rank_by_section(ranks: DataFrame) -> DataFrame:
+    """``section, pages, rank_sum`` over all hosts; nodes without a section form the null group."""
+    return ranks.groupBy(section_of(F.col("node")).alias("section")).agg(
+        F.count("*").alias("pages"), F.sum("rank").alias("rank_sum")
+    )
+
+
 # Expected-result SQL (DuckDB) over ``link_lines``.
 LINKS_SQL = """
 WITH f AS (

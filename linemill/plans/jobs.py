@@ -8,6 +8,8 @@ Input is a line table (``fmt='table'``) or a folder of text files
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,23 @@ def read_year_buckets(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("bucket", "year", "month", F.row_number().over(w).alias("pos"), "value")
 
 
+def year_bucket_files(spark: SparkSession, path: str, n: int = monthly.N_BUCKETS) -> DataFrame:
+    """``bucket, n_lines, first_line, last_line`` of the files in each of the ``n`` bucket folders.
+
+    Always ``n`` rows; an empty bucket has no lines and two nulls. First and last
+    follow year, month, then value descending.
+    """
+    f = F.split("value", "\t")
+    place = F.struct(F.get(f, 0).cast("int"), F.get(f, 1).cast("int"), -F.get(f, 2).cast("double"))
+    checks = [
+        read_text(spark, f"{path}/bucket={bucket}")
+        .agg(F.count("*").alias("n_lines"), F.min_by("value", place).alias("first_line"), F.max_by("value", place).alias("last_line"))
+        .select(F.lit(bucket).alias("bucket"), "n_lines", "first_line", "last_line")
+        for bucket in range(n)
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
 # ---- friend recommendation --------------------------------------------------
 
 def friend_recommendation_job(spark: SparkSession, input_path: str, pairs_path: str, output_path: str,

@@ -81,6 +81,23 @@ def reading_validation_report(lines: DataFrame) -> DataFrame:
     return parse_readings(lines).groupBy(outcome).agg(F.count("*").alias("n_lines"))
 
 
+def reading_station_summary(lines: DataFrame) -> DataFrame:
+    """``station, year, month, readings, rejects, late``: what each station delivered in a month.
+
+    The month is that of the delivery, null where the file name has none. A
+    valid reading is late when it arrives two or more calendar months after its time.
+    """
+    station = F.regexp_replace(F.substring_index("file_name", "/", -1), r"\.txt\z", "")
+    month = delivery_month(F.col("file_name"))
+    rows = parse_readings(lines).select(
+        station.alias("station"), F.substring(month, 1, 4).try_cast("int").alias("year"),
+        F.substring(month, 6, 2).try_cast("int").alias("month"), "ts", F.col("reason").isNull().alias("valid"))
+    age = (F.col("year") - F.year("ts")) * 12 + F.col("month") - F.month("ts")
+    return rows.groupBy("station", "year", "month").agg(
+        F.count_if("valid").alias("readings"), F.count_if(~F.col("valid")).alias("rejects"),
+        F.count_if(F.col("valid") & (age >= 2)).alias("late"))
+
+
 # Expected-result SQL (DuckDB) over the ``reading_lines`` table: every line with its
 # parse outcome. The queries below select from it.
 PARSED_READINGS_SQL = r"""
@@ -115,3 +132,15 @@ REJECTED_READINGS_SQL = PARSED_READINGS_SQL + "SELECT line_id, line, reason FROM
 READING_VALIDATION_REPORT_SQL = PARSED_READINGS_SQL + (
     "SELECT coalesce(reason, 'valid') AS outcome, count(*) AS n_lines FROM parsed GROUP BY 1"
 )
+
+READING_STATION_SUMMARY_SQL = PARSED_READINGS_SQL + """
+, delivered AS (
+  SELECT line_id, regexp_replace(regexp_extract(file_name, '[^/]*$'), '[.]txt$', '') AS station,
+         TRY_CAST(regexp_extract(file_name, 'delivered=([0-9]{4})-[0-9]{2}', 1) AS INTEGER) AS year,
+         TRY_CAST(regexp_extract(file_name, 'delivered=[0-9]{4}-([0-9]{2})', 1) AS INTEGER) AS month
+  FROM reading_lines
+)
+SELECT station, d.year, d.month, count(*) FILTER (reason IS NULL) AS readings, count(*) FILTER (reason IS NOT NULL) AS rejects,
+       count(*) FILTER (reason IS NULL AND 12 * d.year + d.month - 12 * year(ts) - month(ts) >= 2) AS late
+FROM parsed JOIN delivered d USING (line_id) GROUP BY station, d.year, d.month
+"""

@@ -75,3 +75,24 @@ def test_merging_a_file_twice_changes_nothing(spark, tmp_path):
     assert not merges.merge_word_counts(spark, store, first)
     assert merges.merge_word_counts(spark, store, lines_df(spark, ["a b"], file_name="f2"))
     assert {r["word"]: r["n"] for r in merges.word_counts(spark, store).collect()} == {"a": 3, "b": 2}
+
+
+def test_bucket_files_match_the_monthly_tops(spark):
+    folder = data_dir("sf0.001")
+    tops = sorted(((r["year"], r["month"], -r["value"]) for r in catalog.monthly_top_k(spark, folder).collect()))
+    line = lambda top: f"{top[0]}\t{top[1]}\t{-top[2]}"
+    got = {r["bucket"]: (r["n_lines"], r["first_line"], r["last_line"]) for r in catalog.monthly_top3_bucket_files(spark, folder).collect()}
+    own = {b: [t for t in tops if (t[0] - 1949) % 3 == b] for b in range(3)}
+    assert got == {b: (len(t), line(t[0]), line(t[-1])) for b, t in own.items()}
+
+
+@pytest.mark.parametrize("lines, filled", [(["2019-07-04 13:05:09\t31.4c", "2019-07-04 13:05:09\t36c"], (1, 2, "2019\t7\t36.0", "2019\t7\t31.4")),
+                                           (["no reading", None], None)])
+def test_bucket_files_of_empty_buckets(spark, tmp_path, lines, filled):
+    lines_df(spark, lines).write.parquet(str(tmp_path / "lines"))
+    jobs.monthly_top3_job(spark, str(tmp_path / "lines"), str(tmp_path / "top"), str(tmp_path / "refused"))
+    rows = {tuple(r) for r in jobs.year_bucket_files(spark, str(tmp_path / "top")).collect()}
+    expected = {b: (b, 0, None, None) for b in range(3)}
+    if filled:
+        expected[filled[0]] = filled
+    assert rows == set(expected.values())

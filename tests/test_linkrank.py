@@ -94,3 +94,10 @@ def test_edges_stay_in_place(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 2, plan
+
+
+def test_rank_by_section(spark):
+    ranks = [("http://h.example/news/a.html", 1.0), ("http://g.example/news", 2.0), ("ftp://h/News/", 4.0), ("http://portal.example/", 8.0),
+             ("http://h.example", 16.0), ("plain/news", 32.0), ("http://h.example//news", 64.0), ("", 128.0)]
+    got = {r["section"]: (r["pages"], r["rank_sum"]) for r in linkrank.rank_by_section(spark.createDataFrame(ranks, "node string, rank double")).collect()}
+    assert got == {"news": (2, 3.0), "News": (1, 4.0), None: (5, 248.0)}
