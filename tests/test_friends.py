@@ -1,7 +1,7 @@
 from helpers import lines_df
 from pyspark.sql import functions as F
 
-from linemill.functions.plan import pairs_within_groups
+from linemill.functions.plan import pairs_in_blocks, pairs_within_groups
 from linemill.operators import friends
 from linemill.sources import adjacency
 
@@ -99,3 +99,23 @@ def test_lists_follow_ranked_candidates(spark):
     lists = {r["node"]: [(c["candidate"], c["mutual"]) for c in r["recommendations"]]
              for r in catalog.recommendation_lists(spark, folder).collect()}
     assert lists == ranked
+
+
+def test_pairs_are_counted_where_they_are_formed(spark):
+    edges = adjacency.friend_edges(lines_df(spark, SAMPLE))
+    for counted in (friends.recommend(edges), friends.top_candidates(friends.recommend(edges)),
+                    friends.recommendation_lists(friends.recommend(edges)), friends.ranked_candidates(friends.recommend(edges))):
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("REPARTITION_BY_NUM")].replace("Exchange shufflepartitionid", "")
+
+
+def test_blocks_hold_the_pairs_of_the_groups(spark):
+    rows = [("g", f"i{i:02d}") for i in range(23)] + [("h", "i01"), ("h", "i02"), ("k", "i05")]
+    members = spark.createDataFrame(rows, "g string, item string")
+    want = sorted((g, a, b) for g, a in rows for h, b in rows if g == h and a < b)
+    for chunk, size in ((1000, 1000), (4, 10), (1, 1)):
+        got = pairs_in_blocks(members, "g", "item", chunk=chunk, pairs_per_block=size)
+        assert sorted(map(tuple, got.select("g", "a", "b").collect())) == want
+        both = pairs_in_blocks(members, "g", "item", both=True, chunk=chunk, pairs_per_block=size)
+        assert sorted(map(tuple, both.select("g", "a", "b").collect())) == sorted(want + [(g, b, a) for g, a, b in want])
+        assert both.groupBy("a").agg(F.count_distinct("block").alias("n")).filter("n > 1").isEmpty()
