@@ -184,7 +184,7 @@ def neighbor_pairs(spark, folder):
 
 
 def mutual_counts(spark, folder):
-    return friends.mutual_counts(friends.neighbor_pairs(_friend_edges(spark, folder)))
+    return friends.mutual_counts(friends.shared_pairs(_friend_edges(spark, folder))).select("a", "b", "mutual")
 
 
 def exclude_direct_pairs(spark, folder):
