@@ -189,7 +189,8 @@ def mutual_counts(spark, folder):
 
 def exclude_direct_pairs(spark, folder):
     e = _friend_edges(spark, folder)
-    return friends.exclude_direct_pairs(friends.mutual_counts(friends.neighbor_pairs(e)), friends.canonical_edges(e))
+    pairs = friends.shared_pairs(e, friends.canonical_edges(e))
+    return friends.exclude_direct_pairs(friends.mutual_counts(pairs)).select("a", "b", "mutual")
 
 
 def ranked_candidates(spark, folder):
