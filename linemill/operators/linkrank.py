@@ -19,11 +19,12 @@ state is checkpointed every iteration to cut lineage.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.plan import stored
 from linemill.session import work_root
 
 DAMPING = 0.85
@@ -59,6 +60,22 @@ def graph_nodes(links: DataFrame) -> DataFrame:
     )
 
 
+def numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``src, dst`` with numbers for pages, and their names (``node, id``). Numbers follow the order of names.
+
+    States of many iterations hold numbers in a fraction of the room of addresses.
+    """
+    names = stored(graph_nodes(links).orderBy("node").withColumn("id", F.monotonically_increasing_id()), "pages")
+    ids = lambda end: names.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id"))
+    ends = links.select("src", "dst").join(ids("src"), "src").join(ids("dst"), "dst", "left")
+    return stored(ends.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")), "numbered-links"), names
+
+
+def named(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """Put the names of pages back: ``node, rank``."""
+    return ranks.withColumnRenamed("node", "id").join(names, "id").select("node", "rank")
+
+
 def build_graph(
     spark: SparkSession,
     links: DataFrame,
@@ -189,8 +206,10 @@ def iterate_truncated(
 def pagerank(spark: SparkSession, links: DataFrame, max_iter: int = MAX_ITER, tol: float = TOLERANCE,
              links_per_part: int = LINKS_PER_PART) -> RankRun:
     """The default run: start at 1.0, truncated stopping rule."""
+    links, names = numbered(links)
     graph = build_graph(spark, links, links_per_part=links_per_part)
-    return iterate_truncated(graph, initial_state(graph), max_iter=max_iter, tol=tol)
+    run = iterate_truncated(graph, initial_state(graph), max_iter=max_iter, tol=tol)
+    return replace(run, ranks=named(run.ranks, names))
 
 
 def run_result(run: RankRun) -> DataFrame:

@@ -101,3 +101,11 @@ def test_rank_by_section(spark):
              ("http://h.example", 16.0), ("plain/news", 32.0), ("http://h.example//news", 64.0), ("", 128.0)]
     got = {r["section"]: (r["pages"], r["rank_sum"]) for r in linkrank.rank_by_section(spark.createDataFrame(ranks, "node string, rank double")).collect()}
     assert got == {"news": (2, 3.0), "News": (1, 4.0), None: (5, 248.0)}
+
+
+def test_ranks_are_kept_by_number(spark, monkeypatch):
+    kinds = []
+    step = linkrank.rank_step
+    monkeypatch.setattr(linkrank, "rank_step", lambda graph, state, *a: kinds.append(dict(state.dtypes)["node"]) or step(graph, state, *a))
+    linkrank.pagerank(spark, links(spark, SAMPLE), max_iter=2)
+    assert set(kinds) == {"bigint"}
