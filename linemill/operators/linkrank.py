@@ -238,19 +238,42 @@ def pagerank_fixed_point(
 ) -> DataFrame:
     """Ranks solved to the fixed point: ``node, rank``.
 
-    Starts from 1/N. Each step shrinks the distance to the solution, at most 2
-    in sum, by the damping factor, so the number of steps after which every
-    rank is within ``rel_tol`` of the smallest possible one, ``teleport / N``,
-    is known beforehand. Several steps run per saved state.
+    Starts from the smallest possible rank, ``teleport / N``, so ranks only grow.
+    If from one saved state to the next no rank grows by more than ``q`` times its growth
+    before, all that is still missing is below ``q / (1 - q)`` times the last growth;
+    the run ends once that is within ``rel_tol`` of every rank. It takes no more steps than the
+    damping factor alone calls for. Pages without links pass nothing on and are
+    ranked once, at the end.
     """
+    links, names = numbered(links)
     graph = build_graph(spark, links)
-    state = initial_state(graph, start=None)
-    steps = math.ceil(math.log(2 * graph.n / (TELEPORT * rel_tol)) / math.log(1 / DAMPING))
-    for done in range(1, steps + 1):
-        state = rank_step(graph, state).select("node", "d", "rank")
-        if done % steps_per_save == 0:
-            state = materialize(state)
-    return state.select("node", "rank")
+    linking = graph.nodes.filter(F.col("d") > 0)
+    edges = graph.edges.join(linking.select(F.col("node").alias("dst")), "dst", "left_semi").select("src", "part", "dst", "m")
+    inner = replace(graph, nodes=linking, edges=materialize(edges.repartition(graph.partitions, "src", "part")))
+    saved = initial_state(inner, start=TELEPORT / max(graph.n, 1)).withColumn("growth", F.lit(None).cast("double"))
+    steps = math.ceil(math.log(2 * max(graph.n, 1) / (TELEPORT * rel_tol)) / math.log(1 / DAMPING))
+    for _ in range(0, steps, steps_per_save):
+        state = saved.select("node", "d", "rank")
+        for _ in range(steps_per_save):
+            state = rank_step(inner, state).select("node", "d", "rank")
+        before = saved.select("node", F.col("rank").alias("old"), F.col("growth").alias("last"))
+        saved = materialize(state.join(before.hint("shuffle_hash"), "node").select(
+            "node", "d", "rank", (F.col("rank") - F.col("old")).alias("growth"), "last"))
+        if _missing(saved) <= rel_tol:
+            break
+    ranks = graph.nodes.join(saved.select("node", "rank"), "node", "left").select("node", "d", F.coalesce("rank", F.lit(0.0)).alias("rank"))
+    return named(rank_step(graph, ranks).select("node", "rank"), names)
+
+
+def _missing(saved: DataFrame) -> float:
+    """Bound of what any rank still lacks, relative to it; infinite while growth does not fall everywhere."""
+    # Smaller growth is rounding.
+    grown = saved.filter(F.col("growth") > 1e-12 * F.col("rank"))
+    ratio = F.when(F.col("last") > 0, F.col("growth") / F.col("last")).otherwise(F.lit(math.inf))
+    worst = grown.agg(F.max(ratio).alias("q"), F.max(F.col("growth") / F.col("rank")).alias("growth")).first()
+    if worst["q"] is None:
+        return 0.0
+    return worst["growth"] * worst["q"] / (1 - worst["q"]) if worst["q"] < 1 else math.inf
 
 
 def link_degrees(links: DataFrame) -> DataFrame:

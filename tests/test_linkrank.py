@@ -103,6 +103,21 @@ def test_rank_by_section(spark):
     assert got == {"news": (2, 3.0), "News": (1, 4.0), None: (5, 248.0)}
 
 
+def test_fixed_point_of_slow_and_finished_pages(spark):
+    # A closed ring loses nothing but the damping; the chain behind it is done after a few steps.
+    pages = {"r1": ["r2"], "r2": ["r3", "r3"], "r3": ["r1", "c1"], "c1": ["c2"], "c2": ["leaf"], "alone": []}
+    nodes = [*pages, "leaf"]
+    want = dict.fromkeys(nodes, 0.0)
+    for _ in range(400):
+        new = dict.fromkeys(nodes, 0.15 / len(nodes))
+        for page, targets in pages.items():
+            for target in targets:
+                new[target] += 0.85 * want[page] / len(targets)
+        want = new
+    lines = links(spark, ["\t".join([page, *targets]) for page, targets in pages.items()])
+    assert ranks(linkrank.pagerank_fixed_point(spark, lines)) == pytest.approx(want, rel=1e-7)
+
+
 def test_ranks_are_kept_by_number(spark, monkeypatch):
     kinds = []
     step = linkrank.rank_step
