@@ -158,7 +158,7 @@ def _targets(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_path: str,
                  max_iter: int = linkrank.MAX_ITER, tol: float = linkrank.TOLERANCE,
                  fmt: str = "table", stop_after: int | None = None) -> DataFrame:
-    """Iterate link rank, saving ``node<TAB>rank<TAB>targets`` after every iteration.
+    """Iterate link rank, saving ``node<TAB>rank<TAB>targets`` (compressed) after every iteration.
 
     Each iteration's state goes to its own ``iteration=N/<attempt>`` folder; an
     attempt counts only once its write committed. A run that finds committed
@@ -189,7 +189,7 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
     def save(i, step):
         line = tsv_line(F.col("node"), F.col("rank").cast("string"), F.col("targets"))
         out = step.select("node", "rank").join(targets, "node").select(line.alias("value"))
-        out.write.text(f"{_iteration_dir(state_path, i)}/{uuid.uuid4().hex[:12]}")
+        out.write.text(f"{_iteration_dir(state_path, i)}/{uuid.uuid4().hex[:12]}", compression="gzip")
 
     if run is None:
         last = max_iter if stop_after is None else min(max_iter, start + stop_after)
