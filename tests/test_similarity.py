@@ -1,8 +1,10 @@
 import math
+import random
 
 from compare import data_dir
 
 from linemill import catalog
+from linemill.operators import similarity
 
 
 def brute_force_neighbours(vectors, k=5):
@@ -42,3 +44,14 @@ def test_approx_similar_posts_see_every_close_pair(spark):
     got = {r["doc_id"]: r for r in catalog.approx_similar_posts(spark, folder).filter("pos = 1").collect()}
     close = [d for d, r in best.items() if r["cosine"] >= 0.3]
     assert close and all(got[d]["other_id"] == best[d]["other_id"] for d in close)
+
+
+def test_similar_posts_are_the_same_in_blocks_of_any_size(spark):
+    draw = random.Random(1)
+    vectors = {f"p{i:03}": {f"t{min(int(draw.expovariate(0.1)), 60)}": draw.choice([0.0, 0.7, 2.0, 5.0]) for _ in range(8)} for i in range(150)}
+    vectors["p151"] = vectors["p150"] = vectors["p000"]
+    scores = spark.createDataFrame([(d, t, s) for d, v in vectors.items() for t, s in v.items()], "doc_id string, term string, score double")
+    expected = [(d, p, o, round(c, 9)) for d, rows in brute_force_neighbours(vectors).items() for p, (o, c) in enumerate(rows, 1)]
+    for block in (40, 1_000):
+        got = similarity.similar_posts(scores, block=block).collect()
+        assert sorted((r["doc_id"], r["pos"], r["other_id"], round(r["cosine"], 9)) for r in got) == sorted(expected)
