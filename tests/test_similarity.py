@@ -55,3 +55,15 @@ def test_similar_posts_are_the_same_in_blocks_of_any_size(spark):
     for block in (40, 1_000):
         got = similarity.similar_posts(scores, block=block).collect()
         assert sorted((r["doc_id"], r["pos"], r["other_id"], round(r["cosine"], 9)) for r in got) == sorted(expected)
+
+
+def test_approximate_search_sees_close_pairs_across_blocks(spark):
+    draw = random.Random(2)
+    rows = {(f"p{i:03}", f"t{min(int(draw.expovariate(0.1)), 60)}"): draw.choice([0.7, 2.0, 5.0]) for i in range(120) for _ in range(8)}
+    scores = spark.createDataFrame([(*key, s) for key, s in rows.items()], "doc_id string, term string, score double")
+    vectors = {}
+    for (d, t), s in rows.items():
+        vectors.setdefault(d, {})[t] = s
+    got = {(r["doc_id"], r["other_id"]) for r in similarity.approx_similar_posts(scores, block=40).collect()}
+    close = {(d, o) for d, near in brute_force_neighbours(vectors).items() for o, c in near if c >= 0.3}
+    assert close and close <= got
