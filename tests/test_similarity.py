@@ -67,3 +67,13 @@ def test_approximate_search_sees_close_pairs_across_blocks(spark):
     got = {(r["doc_id"], r["other_id"]) for r in similarity.approx_similar_posts(scores, block=40).collect()}
     close = {(d, o) for d, near in brute_force_neighbours(vectors).items() for o, c in near if c >= 0.3}
     assert close and close <= got
+
+
+def test_neighbours_that_differ_in_the_seventh_digit_keep_their_order(spark):
+    # Made-up posts: sums in single precision can't tell these apart.
+    rows = [("asks", "a", 1.0), ("asks", "b", 1.0)]
+    rows += [(f"p{i:02}", t, s) for i in range(40) for t, s in (("a", 1.0), ("b", 1.3 - 1e-7 * i))]
+    scores = spark.createDataFrame(rows, "doc_id string, term string, score double")
+    for search in (similarity.similar_posts, similarity.approx_similar_posts):
+        got = search(scores).filter("doc_id = 'asks'").orderBy("pos").collect()
+        assert [r["other_id"] for r in got] == ["p39", "p38", "p37", "p36", "p35"]
