@@ -119,3 +119,13 @@ def test_blocks_hold_the_pairs_of_the_groups(spark):
         both = pairs_in_blocks(members, "g", "item", both=True, chunk=chunk, pairs_per_block=size)
         assert sorted(map(tuple, both.select("g", "a", "b").collect())) == sorted(want + [(g, b, a) for g, a, b in want])
         assert both.groupBy("a").agg(F.count_distinct("block").alias("n")).filter("n > 1").isEmpty()
+
+
+def test_best_candidates_are_the_first_of_all(spark):
+    lines = [f"u{i}\t" + "\t".join(f"n{(i * k) % 17:02d}" for k in range(1, 7)) for i in range(30)] + ["n01\tn02"]
+    edges = adjacency.friend_edges(lines_df(spark, lines))
+    ranked = friends.ranked_candidates(friends.recommend(edges)).filter("pos <= 3").collect()
+    assert len(ranked) > 30
+    assert sorted(friends.top_candidates(friends.recommend(edges, best=3), 3).collect()) == sorted(ranked)
+    # Pairs are not spelled out as rows before they are counted.
+    assert "Generate explode(split(bs" not in friends.recommend(edges, best=3)._jdf.queryExecution().executedPlan().toString()
