@@ -55,6 +55,21 @@ def release(spark: SparkSession, tables: list[str]) -> None:
         fs.remove(spark, tables.pop())
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 1_000_000) -> Iterator[None]:
+    """Tables stored within the block hand their rows to Python in batches of about ``size`` bytes.
+
+    Spark fills batches by rows and up to 64 MB otherwise, and a task holds several copies of one.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def id_share(id_col: str, parts: int) -> Column:
     """Remainder of the CRC-32 of an id's text; splits documents into learned and held-out."""
     return F.crc32(F.col(id_col).cast("string")) % parts

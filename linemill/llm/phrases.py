@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.common import byte_texts, hashed_set, may_hold, mix, powers, prefix_hash, stored, text_chunks
+from linemill.llm.common import byte_texts, hashed_set, may_hold, mix, powers, prefix_hash, small_batches, stored, text_chunks
 
 #: Characters that no phrase reaches across; words end at these, spaces and tabs.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -36,7 +36,7 @@ BLOCK = 500_000
 SLICE = 4096
 #: Words, or hashed phrases, that a task adds up before it passes them on. Spark adds up what a
 #: task passes on before it is shuffled, so this sets the worker's memory and not the traffic.
-HELD = 400_000
+HELD = 200_000
 _U = np.uint64
 _FACTOR = _U(0x9FB21C651E98DF25)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -212,7 +212,7 @@ class Trie:
 def _count(block, longest: int):
     """A task's counts of all phrases of a trie, in slices."""
     def scan(batches):
-        trie, _ = block.value
+        trie = block.value
         reached = np.zeros(len(trie.base), np.int64)
         for h, follows in _hashed_texts(batches):
             reached += trie.count(h, follows, longest)
@@ -225,7 +225,7 @@ def _count(block, longest: int):
 def _add_up(block):
     """The sums of all tasks' counts: a row for each phrase that occurs."""
     def add(batches):
-        _, phrases = block.value
+        phrases = block.value
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(*(c.to_pylist() for c in batch.columns)):
@@ -247,7 +247,6 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_
     """
     spark, columns = docs.sparkSession, _columns(longest)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    words = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
 
     def hashed(batches):
         for batch in batches:
@@ -259,31 +258,32 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_
             first, *others = (c.to_numpy().view(_U) for c in batch.columns)
             yield pa.RecordBatch.from_arrays([pa.array(reduce(_extended, others, first).view(np.int64))], ["key"])
 
-    known = stored(words.filter(F.col("n") >= min_count).mapInArrow(hashed, "lang string, word string, n long, key long"), "frequent-words")
-    frequent, candidates = known.select(F.col("key").alias("w1")), None
-    for size in range(2, longest + 1):
-        keys = hashed_set(frequent.mapInArrow(joined, "key long"), "key")
-        own = columns[:size]
-        rows = texts.mapInArrow(_propose(size, spark.sparkContext.broadcast(keys)), ", ".join(f"{w} long" for w in [*own, "n"]))
-        frequent = stored(rows.groupBy(*own).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"phrases-{size}").select(*own)
-        padded = frequent.select(*own, *[F.lit(0).cast("long").alias(w) for w in columns[size:]])
-        candidates = candidates.unionByName(padded) if candidates else padded
-    blocks = -(-candidates.count() // block)
-    schema = ", ".join(f"{w} long" for w in [*columns, "n"])
-    counted = spark.createDataFrame([], schema)
-    for i in range(blocks):
-        own = candidates.filter(F.pmod(F.xxhash64(*columns), F.lit(blocks)) == i).select(*columns).toArrow()
-        phrases = np.column_stack([c.to_numpy() for c in own.columns]).view(_U)
-        if len(phrases):
-            trie = spark.sparkContext.broadcast((Trie(phrases), phrases))
-            parts = texts.mapInArrow(_count(trie, longest), "slice int, counts binary")
-            counted = counted.unionByName(parts.repartition("slice").mapInArrow(_add_up(trie), schema))
-    keys = F.filter(F.array(*columns), lambda w: w != 0)
-    counted = stored(counted.select(keys.alias("keys"), "n"), "phrase-counts")
-    spelled = counted.select("keys", "n", F.posexplode("keys").alias("at", "key")).join(known.select("key", "lang", "word"), "key")
-    spelled = spelled.groupBy("keys", "n").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("words"))
-    single = known.select("lang", F.array("word").alias("words"), "n")
-    return words, stored(single.unionByName(spelled.select("lang", "words", "n")), "phrases")
+    with small_batches(spark):
+        words = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+        known = stored(words.filter(F.col("n") >= min_count).mapInArrow(hashed, "lang string, word string, n long, key long"), "frequent-words")
+        frequent, candidates = known.select(F.col("key").alias("w1")), None
+        for size in range(2, longest + 1):
+            keys = hashed_set(frequent.mapInArrow(joined, "key long"), "key")
+            own = columns[:size]
+            rows = texts.mapInArrow(_propose(size, spark.sparkContext.broadcast(keys)), ", ".join(f"{w} long" for w in [*own, "n"]))
+            frequent = stored(rows.groupBy(*own).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"phrases-{size}").select(*own)
+            padded = frequent.select(*own, *[F.lit(0).cast("long").alias(w) for w in columns[size:]])
+            candidates = candidates.unionByName(padded) if candidates else padded
+        blocks = -(-candidates.count() // block)
+        schema = ", ".join(f"{w} long" for w in [*columns, "n"])
+        counted = spark.createDataFrame([], schema)
+        for i in range(blocks):
+            own = candidates.filter(F.pmod(F.xxhash64(*columns), F.lit(blocks)) == i).select(*columns).toArrow()
+            phrases = np.column_stack([c.to_numpy() for c in own.columns]).view(_U)
+            if len(phrases):
+                parts = texts.mapInArrow(_count(spark.sparkContext.broadcast(Trie(phrases)), longest), "slice int, counts binary")
+                counted = counted.unionByName(parts.repartition("slice").mapInArrow(_add_up(spark.sparkContext.broadcast(phrases)), schema))
+        keys = F.filter(F.array(*columns), lambda w: w != 0)
+        counted = stored(counted.select(keys.alias("keys"), "n"), "phrase-counts")
+        spelled = counted.select("keys", "n", F.posexplode("keys").alias("at", "key")).join(known.select("key", "lang", "word"), "key")
+        spelled = spelled.groupBy("keys", "n").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("words"))
+        single = known.select("lang", F.array("word").alias("words"), "n")
+        return words, stored(single.unionByName(spelled.select("lang", "words", "n")), "phrases")
 
 
 def mine_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, lang_col: str = "lang",

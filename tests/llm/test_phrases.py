@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from linemill.llm import phrases
 from linemill.llm.phrases import Trie, mine_phrases
 
 
@@ -46,6 +47,25 @@ def test_phrases_equal_plain_counts(spark, block):
         assert got == brute_phrases(rows, least, top)
 
 
+def test_tasks_get_texts_in_small_batches(spark, monkeypatch):
+    # Workers fail on a larger batch, and the query with them.
+    hashed = phrases._hashed_texts
+    count_words = phrases._count_words
+
+    def bounded(batches):
+        for batch in batches:
+            assert batch.nbytes < 3_000_000
+            yield batch
+
+    monkeypatch.setattr(phrases, "_hashed_texts", lambda batches: hashed(bounded(batches)))
+    monkeypatch.setattr(phrases, "_count_words", lambda batches: count_words(bounded(batches)))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 600, 1, 1).selectExpr("'en' AS lang", "repeat('new york ', 2000) AS text")
+    found = {r["phrase"]: r["a"] for r in phrases.mine_phrases(docs, longest=2).collect()}
+    assert found == {"new york": 1_200_000, "york new": 1_199_400}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
