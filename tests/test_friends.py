@@ -129,3 +129,14 @@ def test_best_candidates_are_the_first_of_all(spark):
     assert sorted(friends.top_candidates(friends.recommend(edges, best=3), 3).collect()) == sorted(ranked)
     # Pairs are not spelled out as rows before they are counted.
     assert "Generate explode(split(bs" not in friends.recommend(edges, best=3)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_lists_are_counted_without_a_row_for_each_pair(spark):
+    lines = [f"u{i}\t" + "\t".join(f"n{(i * k) % 17:02d}" for k in range(1, 7)) for i in range(30)] + ["n01\tn02", "x\t张\t李"]
+    edges = adjacency.friend_edges(lines_df(spark, lines))
+    for operator in (friends.recommendation_lists, friends.ranked_candidates):
+        counted = operator(friends.recommend(edges, lists=True))
+        assert sorted(counted.collect()) == sorted(operator(friends.recommend(edges)).collect())
+        assert "Generate explode(split(bs" not in counted._jdf.queryExecution().executedPlan().toString()
+    alone = adjacency.friend_edges(lines_df(spark, ["a\tb", "c"]))
+    assert friends.recommendation_lists(friends.recommend(alone, lists=True)).count() == 0
