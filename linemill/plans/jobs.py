@@ -8,6 +8,7 @@ Input is a line table (``fmt='table'``) or a folder of text files
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -170,14 +171,20 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
     import uuid
 
     links = adjacency.ingest_link_lists(read_lines(spark, input_path, fmt))
-    graph = linkrank.build_graph(spark, links)
-    targets = linkrank.materialize(_targets(links, graph.nodes).repartition(graph.partitions, "node"))
+    numbers, names = linkrank.numbered(links)
+    graph = linkrank.build_graph(spark, numbers)
+    texts = _targets(links, names).join(names, "node").select(F.col("id").alias("node"), F.col("node").alias("name"), "targets")
+    texts = linkrank.materialize(texts.repartition(graph.partitions, "node"))
     start = last_complete_iteration(spark, state_path)
     state = linkrank.initial_state(graph)
     run = None
     if start > 0:
-        saved = read_rank_state(spark, _complete_attempt(spark, state_path, start))
-        prev = (read_rank_state(spark, _complete_attempt(spark, state_path, start - 1))
+        def read_state(i):
+            ranks = read_rank_state(spark, _complete_attempt(spark, state_path, i))
+            return ranks.join(names, "node").select(F.col("id").alias("node"), "rank")
+
+        saved = read_state(start)
+        prev = (read_state(start - 1)
                 if start > 1 else graph.nodes.select("node", F.lit(1.0).alias("rank")))
         state = linkrank.materialize(graph.nodes.join(saved, "node").select("node", "d", "rank").repartition(graph.partitions, "node"))
         step = state.join(prev.withColumnRenamed("rank", "old_rank"), "node")
@@ -187,15 +194,16 @@ def pagerank_job(spark: SparkSession, input_path: str, state_path: str, output_p
             run = linkrank.RankRun(state.select("node", "rank"), [(start, int(delta), mean)], start, mean < tol)
 
     def save(i, step):
-        line = tsv_line(F.col("node"), F.col("rank").cast("string"), F.col("targets"))
-        out = step.select("node", "rank").join(targets, "node").select(line.alias("value"))
+        line = tsv_line(F.col("name"), F.col("rank").cast("string"), F.col("targets"))
+        out = step.select("node", "rank").join(texts.hint("shuffle_hash"), "node").select(line.alias("value"))
         out.write.text(f"{_iteration_dir(state_path, i)}/{uuid.uuid4().hex[:12]}", compression="gzip")
 
     if run is None:
         last = max_iter if stop_after is None else min(max_iter, start + stop_after)
         run = linkrank.iterate_truncated(graph, state, first_iteration=start + 1, max_iter=last, tol=tol, on_iteration=save)
-        if not run.converged and run.iterations < max_iter:
-            return linkrank.run_result(run)
+    run = replace(run, ranks=linkrank.named(run.ranks, names))
+    if not run.converged and run.iterations < max_iter:
+        return linkrank.run_result(run)
     linkrank.run_result(run).write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 

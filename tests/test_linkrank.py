@@ -124,3 +124,16 @@ def test_ranks_are_kept_by_number(spark, monkeypatch):
     monkeypatch.setattr(linkrank, "rank_step", lambda graph, state, *a: kinds.append(dict(state.dtypes)["node"]) or step(graph, state, *a))
     linkrank.pagerank(spark, links(spark, SAMPLE), max_iter=2)
     assert set(kinds) == {"bigint"}
+
+
+def test_job_keeps_ranks_by_number_and_saves_names(spark, monkeypatch, tmp_path):
+    kinds = []
+    step = linkrank.rank_step
+    monkeypatch.setattr(linkrank, "rank_step", lambda graph, state, *a: kinds.append(dict(state.dtypes)["node"]) or step(graph, state, *a))
+    src, state = str(tmp_path / "links"), str(tmp_path / "state")
+    lines_df(spark, SAMPLE).write.parquet(src)
+    for _ in range(2):
+        jobs.pagerank_job(spark, src, state, str(tmp_path / "ranks"), stop_after=1)
+    assert kinds == ["bigint", "bigint"]
+    saved = spark.read.option("recursiveFileLookup", "true").text(f"{state}/iteration=00002").collect()
+    assert sorted(r["value"].split("\t")[::2] for r in saved) == [["A", "B"], ["B", "C"], ["C", "A"], ["D", "B"]]
