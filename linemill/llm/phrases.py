@@ -17,6 +17,7 @@ Words travel as 64-bit hashes that include their language.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -26,7 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.common import byte_texts, hashed_set, may_hold, mix, powers, prefix_hash, small_batches, stored, text_chunks
+from linemill.llm.common import (
+    byte_texts, hashed_set, may_hold, mix, packed, powers, prefix_hash, shuffle_partitions, small_batches, stored, text_chunks,
+)
 
 #: Characters that no phrase reaches across; words end at these, spaces and tabs.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -34,9 +37,10 @@ BREAKS = b".,;:!?\n\v\f\r"
 BLOCK = 500_000
 #: Phrases whose counts travel in one row.
 SLICE = 4096
-#: Words, or hashed phrases, that a task adds up before it passes them on. Spark adds up what a
-#: task passes on before it is shuffled, so this sets the worker's memory and not the traffic.
-HELD = 200_000
+#: Words, or hashed phrases, that a task adds up before it passes them on.
+HELD = 400_000
+#: Word positions for each part that proposed phrases are dealt over, so that a part fits a task however many texts there are.
+PART = 1_000_000
 _U = np.uint64
 _FACTOR = _U(0x9FB21C651E98DF25)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -56,7 +60,7 @@ def _count_words(batches):
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), byte_texts(batch.column(1))):
             counts.setdefault(lang, Counter()).update(text.translate(_PLAIN).split())
-        if sum(map(len, counts.values())) > HELD:
+        if sum(map(len, counts.values())) > HELD // 2:
             yield from rows()
             counts.clear()
     yield from rows()
@@ -108,8 +112,15 @@ def _extended(key: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(key * _FACTOR + word)
 
 
-def _propose(size: int, frequent):
-    """Count the phrases of ``size`` words whose first and last ``size - 1`` words are frequent phrases."""
+def _propose(size: int, frequent, parts: int):
+    """Count the phrases of ``size`` words whose first and last ``size - 1`` words are frequent phrases.
+
+    The counts are dealt over ``parts`` by phrase; those of a task for one part travel in one row.
+    """
+    def dealt(keys, words, counts):
+        rows = [(part, *both) for part, both in packed((keys % _U(parts)).astype(np.int64), words, counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "words", "counts"])
+
     def scan(batches):
         held, pending, bits = [], 0, frequent.value
         for h, follows in _hashed_texts(batches):
@@ -128,13 +139,26 @@ def _propose(size: int, frequent):
                 held = _summed(held)
                 pending = len(held[0][0])
                 if pending > HELD // 2:
-                    yield _phrase_rows(*held[0][1:])
+                    yield dealt(*held[0])
                     held, pending = [], 0
-        for _, words, counts in _summed(held) if held else []:
-            yield _phrase_rows(words, counts)
+        for found in _summed(held) if held else []:
+            yield dealt(*found)
     return scan
 
 
+def _reaching(size: int, min_count: int):
+    """The phrases of a part that occur often enough in all tasks together."""
+    def add(batches):
+        held = []
+        for batch in batches:
+            for words, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                words = np.frombuffer(words, _U).reshape(-1, size)
+                held.append((reduce(_extended, words.T[1:], words.T[0]), words, np.frombuffer(counts, np.int64)))
+        for _, words, counts in _summed(held) if held else []:
+            yield _phrase_rows(words[counts >= min_count], counts[counts >= min_count])
+    return add
+
+
 class Trie:
     """Double-array trie of phrases, given as rows of word hashes with zeros after the last word.
 
@@ -262,11 +286,13 @@ def count_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, lang_
         words = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
         known = stored(words.filter(F.col("n") >= min_count).mapInArrow(hashed, "lang string, word string, n long, key long"), "frequent-words")
         frequent, candidates = known.select(F.col("key").alias("w1")), None
+        parts = max(shuffle_partitions(docs), math.ceil((words.agg(F.sum("n")).first()[0] or 0) / PART))
         for size in range(2, longest + 1):
             keys = hashed_set(frequent.mapInArrow(joined, "key long"), "key")
             own = columns[:size]
-            rows = texts.mapInArrow(_propose(size, spark.sparkContext.broadcast(keys)), ", ".join(f"{w} long" for w in [*own, "n"]))
-            frequent = stored(rows.groupBy(*own).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), f"phrases-{size}").select(*own)
+            rows = texts.mapInArrow(_propose(size, spark.sparkContext.broadcast(keys), parts), "part int, words binary, counts binary")
+            rows = rows.repartitionById(parts, F.col("part")).mapInArrow(_reaching(size, min_count), ", ".join(f"{w} long" for w in [*own, "n"]))
+            frequent = stored(rows, f"phrases-{size}").select(*own)
             padded = frequent.select(*own, *[F.lit(0).cast("long").alias(w) for w in columns[size:]])
             candidates = candidates.unionByName(padded) if candidates else padded
         blocks = -(-candidates.count() // block)
